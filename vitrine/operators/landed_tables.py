@@ -285,16 +285,19 @@ FULFILLMENT_SCHEMA = [
 UNAVAILABLE_STATUSES = (("transfer", "transfer"), ("lost", "lost"), ("withdrawal", "withdrawal"), ("not_supported", "notSupported"))
 
 
+def _last_quantity(detail: Column, status: str) -> Column:
+    """Quantity of the last entry whose status equals ``status`` exactly, 0 when there is none."""
+    matching = F.filter(detail, lambda d: d["status"] == F.lit(status))
+    return F.coalesce(F.try_element_at(matching, F.lit(-1))["quantity"], F.lit(0).cast("bigint"))
+
+
 def fulfillment_stock(landed: DataFrame, sellers: DataFrame, run_ts=None) -> Loaded:
     """Fulfilment stock with unavailable quantities pivoted by status; the last entry of a status wins."""
     base = prepare(landed, sellers, {"fullfilment": None})
     required = ["$.inventory_id", "$.total", "$.available_quantity", "$.not_available_quantity", "$.not_available_detail"]
     good, rejects = split(base, F.coalesce(kind_reason("object"), missing_reason("v", required)))
     detail = J.get("v", "$.not_available_detail", "array<struct<status:string,quantity:bigint>>")
-    pivots = [
-        F.coalesce(F.try_element_at(F.filter(detail, lambda d, s=status: d["status"] == s), F.lit(-1))["quantity"], F.lit(0)).alias(name)
-        for name, status in UNAVAILABLE_STATUSES
-    ]
+    pivots = [_last_quantity(detail, status).alias(name) for name, status in UNAVAILABLE_STATUSES]
     rows = good.select(*_SLICE, *_fields("v", [
         ("inventory_id", "$.inventory_id", "string"), ("total", "$.total", "bigint"),
         ("available_quantity", "$.available_quantity", "bigint"),
@@ -460,13 +463,23 @@ def visit_entries(landed: DataFrame, sellers: DataFrame) -> tuple[DataFrame, Dat
 def daily_visits(landed: DataFrame, sellers: DataFrame, run_ts=None) -> Loaded:
     """Visits per item and visit day; a day landed twice keeps the latest landing."""
     entries, rejects = visit_entries(landed, sellers)
-    rows = entries.select(
+    return Loaded(visits_from_entries(entries, run_ts), rejects)
+
+
+def visit_rows(entries: DataFrame) -> DataFrame:
+    """Visit entries keyed by visit day, with the landing order used to settle repeats."""
+    return entries.select(
         "seller_id", "item_id", F.col("visit_day").alias("correspondent_date"), F.col("total").alias("num_visits"),
         "landing_day", "file_name", "position", "entry",
     )
+
+
+def visits_from_entries(entries_or_rows: DataFrame, run_ts=None) -> DataFrame:
+    """An (item, visit day) landed more than once keeps the latest landing_day, then (file, position)."""
+    rows = entries_or_rows if "num_visits" in entries_or_rows.columns else visit_rows(entries_or_rows)
     kept = keep_greatest(rows, ["seller_id", "correspondent_date", "item_id"],
                          ["landing_day", "file_name", "position", "entry"], ["num_visits"])
-    return Loaded(conform(stamp(kept, run_ts), DAILY_VISITS_SCHEMA), rejects)
+    return conform(stamp(kept, run_ts), DAILY_VISITS_SCHEMA)
 
 
 def visit_sources(landed: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -593,3 +606,58 @@ def new_competitor_profiles(landed: DataFrame, profiles: DataFrame, run_ts=None)
     latest = keep_greatest(fields, ["competitor_seller_id"], ["landing_day", "file_name", "position"], payload)
     chosen = latest.join(new_ids, "competitor_seller_id", "left_semi")
     return conform(stamp(chosen, run_ts), PROFILE_SCHEMA)
+
+
+# ---------------------------------------------------------------------------------------------
+# order pages
+
+
+ORDER_FACTS_SCHEMA = [
+    ("order_id", "bigint"), ("pack_id", "bigint"), ("date_created", "timestamp"), ("seller_id", "bigint"),
+    ("buyer_id", "bigint"), ("item_id", "string"), ("item_variation_id", "bigint"), ("item_title", "string"),
+    ("seller_sku", "string"), ("context_channel", "string"), ("quantity", "bigint"), ("unit_price", "double"),
+    ("total_amount", "double"), ("payment_status", "string"), ("status", "string"), ("process_time", "timestamp"),
+]
+
+
+def _api_instant(col: Column) -> Column:
+    """An API timestamp with its UTC offset (2024-12-21T07:29:07.000-04:00) as an instant."""
+    return F.coalesce(F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
+                      F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+
+
+def order_facts(landed: DataFrame, sellers: DataFrame, run_ts=None) -> Loaded:
+    """One row per order of the landed order pages, from its first payment and first line.
+
+    The order id is the first payment's order_id, so an order without payments is rejected.
+    The seller comes from the order payload; a (seller, order) repeated keeps the greatest
+    (file_name, position, entry).
+    """
+    base = prepare(landed, sellers, {"orders": None})
+    good, rejects = split(base, F.coalesce(kind_reason("object"), missing_reason("v", ["$.results"])))
+    entries = _entries(good, "$.results")
+    fields = entries.select(
+        "store_name", "dataset", "landing_day", "file_name", "position", "entry", "correspondent_date",
+        F.to_json("e").alias("element"),
+        J.get("e", "$.payments[0].order_id", "bigint").alias("order_id"),
+        J.get("e", "$.pack_id", "bigint").alias("pack_id"),
+        _api_instant(J.get("e", "$.date_created", "string")).alias("date_created"),
+        J.get("e", "$.seller.id", "bigint").alias("seller_id"),
+        J.get("e", "$.buyer.id", "bigint").alias("buyer_id"),
+        J.get("e", "$.order_items[0].item.id", "string").alias("item_id"),
+        J.get("e", "$.order_items[0].item.variation_id", "bigint").alias("item_variation_id"),
+        J.get("e", "$.order_items[0].item.title", "string").alias("item_title"),
+        J.get("e", "$.order_items[0].item.seller_sku", "string").alias("seller_sku"),
+        J.get("e", "$.context.channel", "string").alias("context_channel"),
+        J.get("e", "$.order_items[0].quantity", "bigint").alias("quantity"),
+        J.get("e", "$.order_items[0].unit_price", "double").alias("unit_price"),
+        J.get("e", "$.total_amount", "double").alias("total_amount"),
+        J.get("e", "$.payments[0].status", "string").alias("payment_status"),
+        J.get("e", "$.status", "string").alias("status"),
+    )
+    good_orders, order_rejects = split(fields, F.when(F.col("order_id").isNull(), F.lit("missing_payment")))
+    payload = [n for n, _ in ORDER_FACTS_SCHEMA if n not in ("seller_id", "order_id", "process_time")]
+    kept = keep_greatest(good_orders, ["seller_id", "order_id"], ["file_name", "position", "entry"],
+                         payload + ["correspondent_date"])
+    rows = conform(stamp(kept, run_ts), ORDER_FACTS_SCHEMA + [("correspondent_date", "date")])
+    return Loaded(rows, rejects.unionByName(order_rejects))

@@ -41,3 +41,18 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base_dir, name)
         return self._cache[name]
+
+
+def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None):
+    """A Parquet file-stream reader over ``source`` and the folder it lists.
+
+    A folder is streamed file by file as files arrive. A single stored file is streamed from its
+    folder with a name filter, since the file source lists folders.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if not os.path.isdir(source) and source.endswith(".parquet") and "://" not in source:
+        reader = reader.option("pathGlobFilter", os.path.basename(source))
+        source = os.path.dirname(source)
+    return reader, source
