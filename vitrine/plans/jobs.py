@@ -86,6 +86,10 @@ def load_promotions(spark, base_dir, run_ts=RUN_TS):
     return _load(L.promotions, spark, base_dir, run_ts)
 
 
+def order_facts(spark, base_dir, run_ts=RUN_TS):
+    return _load(L.order_facts, spark, base_dir, run_ts)
+
+
 def refresh_competitor_profiles(spark, base_dir, run_ts=RUN_TS):
     t = _t(spark, base_dir)
     return L.new_competitor_profiles(t.landed_pages, t.competitor_profiles, run_ts)

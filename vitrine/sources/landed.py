@@ -38,6 +38,12 @@ def landed_quality_summary(landed: DataFrame) -> DataFrame:
     )
 
 
+def _path_value(col):
+    """A partition value from a file URI: undo the URI escaping, then the partition-name escaping."""
+    once = F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(once, F.lit("+"), F.lit("%2B")))
+
+
 def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Read landed files laid out as ``store_name=<store>/dataset=<dataset>/date=YYYY-MM-DD/<file>``.
 
@@ -57,8 +63,8 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
         F.posexplode(J.get("arr", "$", "array<variant>")).alias("position", "item"),
     )
     return items.select(
-        F.regexp_extract("path", r"store_name=([^/]+)/", 1).alias("store_name"),
-        F.regexp_extract("path", r"dataset=([^/]+)/", 1).alias("dataset"),
+        _path_value(F.regexp_extract("path", r"store_name=([^/]+)/", 1)).alias("store_name"),
+        _path_value(F.regexp_extract("path", r"dataset=([^/]+)/", 1)).alias("dataset"),
         F.to_date(F.regexp_extract("path", r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("landing_day"),
         "file_name",
         F.col("position").cast("int").alias("position"),
