@@ -1,17 +1,24 @@
 """Table sinks: slice replacement, appends, create-if-absent and the landed-batch writer.
 
-Daily tables are Parquet datasets partitioned by their slice columns (for example
-``correspondent_date`` and ``seller_id``). A load replaces whole slices with Spark's dynamic
-partition overwrite, which rewrites only the partitions present in the written frame. A slice
-that was loaded but yielded no rows must still be cleared, so every loaded slice also gets one
-marker row (``_slice_marker`` true, other columns null): the partition is then present in the
-frame and replaced, and ``read_slices`` hides the markers. One write replaces every slice, with no
-per-slice loop on the driver.
+Daily tables are Parquet datasets partitioned by their day column (``correspondent_date``,
+``landing_day``, ...). A *slice* is a day plus further key columns, usually the seller: a load
+replaces whole slices. Only the day is a folder; the seller stays a column inside the day's files,
+sorted, so a year of thousands of sellers is hundreds of folders rather than millions of small
+files, and row-group statistics still prune a seller's rows.
+
+Replacing slices of a day rewrites that day's folder: the rows of the day's other slices are kept,
+the replaced slices' rows are swapped in, the merged day is first written to a scratch folder (a
+job cannot overwrite the files it reads) and then moved into place with Spark's dynamic partition
+overwrite, which rewrites only the day folders present in the frame. A slice that was loaded but
+yielded no rows must still be cleared, so every loaded slice also gets one marker row
+(``_slice_marker`` true, other columns null); ``read_slices`` hides the markers. Every touched day
+is rewritten by one job, with no per-slice loop on the driver.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +38,46 @@ def with_slice_markers(rows: DataFrame, slices: DataFrame, slice_cols: list[str]
 
 
 def replace_slices(rows: DataFrame, path: str, slice_cols: list[str], slices: DataFrame | None = None) -> None:
-    """Replace the slices of ``rows`` (and the listed, possibly empty, ``slices``) in the table at ``path``."""
-    frame = with_slice_markers(rows, slices if slices is not None else rows, slice_cols)
-    (frame.repartition(*slice_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*slice_cols).parquet(path))
+    """Replace the slices of ``rows`` (and the listed, possibly empty, ``slices``) in the table at ``path``.
+
+    The first slice column is the folder partition; any further slice columns are keys inside it.
+    """
+    spark = rows.sparkSession
+    day, keys = slice_cols[:1], list(slice_cols[1:])
+    listed = slices if slices is not None else rows
+    frame = with_slice_markers(rows, listed, slice_cols)
+    if keys and table_exists(spark, path):
+        touched = listed.select(*slice_cols).distinct()
+        current = spark.read.parquet(path).join(touched.select(*day).distinct(), day, "left_semi")
+        # Null-safe: a slice with a null key (seller unknown) is replaced like any other.
+        same = [current[c].eqNullSafe(touched[c]) for c in slice_cols]
+        kept = current.join(touched, same, "left_anti")
+        merged = kept.unionByName(frame, allowMissingColumns=True).select(frame.columns)
+        scratch = os.path.join(os.path.dirname(path.rstrip("/")), f"_rewrite-{uuid.uuid4().hex}")
+        _write_days(merged, scratch, day, keys, dynamic=False)
+        # The scratch files already hold whole sorted slices of one day each: move them without a shuffle.
+        _write_days(spark.read.parquet(scratch), path, day, keys, dynamic=True, shuffle=False)
+        _delete(spark, scratch)
+    else:
+        _write_days(frame, path, day, keys, dynamic=True)
+
+
+def _write_days(frame: DataFrame, path: str, day: list[str], keys: list[str], dynamic: bool,
+                shuffle: bool = True) -> None:
+    """Write ``frame`` partitioned by ``day``, each task holding whole slices sorted by key."""
+    if shuffle:
+        frame = frame.repartition(*day, *keys)
+    writer = frame.sortWithinPartitions(*day, *keys).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*day).parquet(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder this module created."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def read_slices(spark: SparkSession, path: str) -> DataFrame:
@@ -53,9 +96,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_table_if_absent(spark: SparkSession, path: str, schema: str, slice_cols: list[str]) -> None:
-    """Create an empty partitioned table at ``path`` with ``schema`` unless something is already there."""
+    """Create an empty table at ``path``, partitioned like ``replace_slices`` writes it, unless one exists."""
     if not table_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(*slice_cols).parquet(path)
+        spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(*slice_cols[:1]).parquet(path)
 
 
 def append(rows: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
