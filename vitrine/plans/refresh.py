@@ -30,7 +30,7 @@ from vitrine.operators import worklists as W
 from vitrine.plans import jobs
 from vitrine.plans.incremental import TABLE_LOADS, load_pending
 from vitrine.session import checkpoint_dir, scratch_path
-from vitrine.sources.sinks import overwrite, read_slices, replace_slices
+from vitrine.sources.sinks import overwrite, read_slices, replace_slices, table_exists
 from vitrine.sources.tables import Tables
 
 LOCAL_SERVING_URL = "jdbc:derby:memory:vitrine_serving;create=true"
@@ -163,7 +163,11 @@ def import_external_orders_job(export: DataFrame, target: str, import_day, run_t
 
 def daily_refresh(spark: SparkSession, base_dir: str, out_root: str | None = None, as_of=jobs.LISTING_DAY,
                   sales_as_of=jobs.SALES_DAY, run_ts=RUN_TS, serving_url: str = LOCAL_SERVING_URL) -> DataFrame:
-    """Run the whole refresh; returns one row per step with the rows it produced."""
+    """Run the whole refresh; returns one row per step with the rows it produced.
+
+    Every step's output is written once and read back from storage for the steps after it and
+    for its row count, so no result (least of all the product clustering) is computed twice.
+    """
     checkpoint_dir(spark)
     out = out_root or scratch_path(spark, f"refresh-{uuid.uuid4().hex}")
     t = Tables(spark, base_dir)
@@ -172,14 +176,25 @@ def daily_refresh(spark: SparkSession, base_dir: str, out_root: str | None = Non
     def note(step: str, table: str, df: DataFrame) -> None:
         report.append((step, table, df.count()))
 
+    def write_whole(frame: DataFrame, *parts: str) -> DataFrame:
+        path = os.path.join(out, *parts)
+        overwrite(frame, path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    def write_slice(frame: DataFrame, name: str, slice_col: str) -> DataFrame:
+        path = os.path.join(out, name)
+        replace_slices(frame, path, [slice_col])
+        if not table_exists(spark, path):
+            return spark.createDataFrame([], frame.schema)
+        return read_slices(spark, path).select(frame.columns)
+
     ledger = LG.register_landed_day(t.ingest_ledger, t.landed_pages, t.seller_accounts, as_of, run_ts)
     ledger = LG.seed_backfill(ledger, t.seller_accounts, sales_as_of).checkpoint()
     for table in TABLE_LOADS:
         rows, ledger = load_pending(t.landed_pages, t.seller_accounts, ledger, table, out, run_ts)
         ledger = ledger.checkpoint()
         note("load", table, read_slices(spark, os.path.join(out, table)))
-    overwrite(ledger, os.path.join(out, "ledger"))
-    note("ledger", "ingest_ledger", ledger)
+    note("ledger", "ingest_ledger", write_whole(ledger, "ledger"))
 
     worklists = {
         "item_ids": W.item_ids_from_pages(t.landed_pages, t.seller_accounts),
@@ -191,39 +206,42 @@ def daily_refresh(spark: SparkSession, base_dir: str, out_root: str | None = Non
                                    jobs.LS.distinct_key_tuples(t.listing_snapshots), as_of),
     }
     for name, frame in worklists.items():
-        overwrite(frame, os.path.join(out, "worklists", name))
-        note("worklist", name, frame)
+        note("worklist", name, write_whole(frame, "worklists", name))
 
-    profile = O.sales_profile(t.order_history, sales_as_of)
-    replace_slices(profile, os.path.join(out, "sales_profile"), ["insertion_date"])
+    profile = write_slice(O.sales_profile(t.order_history, sales_as_of), "sales_profile", "insertion_date")
     note("sales", "sales_profile", profile)
 
     run = jobs.GroupingRun(spark, base_dir, as_of)
-    checks = G.grouping_checks(run.totals, run.rollup, run.groups, run.grouping)
+    grouping = run.grouping.checkpoint()
+    checks = G.grouping_checks(run.totals, run.rollup, run.groups, grouping)
     failed = checks.where(~F.col("passed")).collect()
     if failed:
         raise RuntimeError(f"grouping checks failed: {[r.check for r in failed]}")
-    replace_slices(run.grouping, os.path.join(out, "group_items"), ["correspondent_date"])
-    note("grouping", "group_items", run.grouping)
+    grouping = write_slice(grouping, "group_items", "correspondent_date")
+    note("grouping", "group_items", grouping)
 
-    top = G.top_items_per_seller(run.grouping)
+    top = G.top_items_per_seller(grouping)
     cache = C.search_cache_split(top, t.search_responses, as_of)
-    overwrite(cache.where(~F.col("hit")), os.path.join(out, "search_misses"))
-    suggestions = C.competitor_suggestions(top, t.search_responses, as_of)
-    replace_slices(suggestions, os.path.join(out, "suggestions"), ["correspondent_date"])
+    write_whole(cache.where(~F.col("hit")), "search_misses")
+    suggestions = write_slice(C.competitor_suggestions(top, t.search_responses, as_of), "suggestions",
+                              "correspondent_date")
     note("competitors", "suggestions", suggestions)
-    ids = C.competitor_ids_from_links(suggestions)
-    overwrite(ids, os.path.join(out, "worklists", "competitor_ids"))
-    note("worklist", "competitor_ids", ids)
+    note("worklist", "competitor_ids", write_whole(C.competitor_ids_from_links(suggestions), "worklists",
+                                                   "competitor_ids"))
     profiles = L.new_competitor_profiles(t.landed_pages, t.competitor_profiles, run_ts)
-    overwrite(t.competitor_profiles.unionByName(profiles), os.path.join(out, "competitor_profiles"))
-    note("competitors", "new_competitor_profiles", profiles)
+    merged = write_whole(t.competitor_profiles.unionByName(profiles), "competitor_profiles")
+    note("competitors", "new_competitor_profiles", merged.join(t.competitor_profiles.select("competitor_seller_id"),
+                                                               "competitor_seller_id", "left_anti"))
 
     uploads = U.import_seller_upload(t.upload_lines, t.seller_accounts, t.listing_snapshots, as_of, run_ts)
-    overwrite(uploads, os.path.join(out, "uploads"))
-    note("uploads", "sku_costs", uploads)
+    note("uploads", "sku_costs", write_whole(uploads, "uploads"))
 
-    for table, frame in serving_frames(spark, base_dir, as_of, sales_as_of).items():
+    serving = {
+        "competitor": suggestions,
+        "general": profile,
+        "stock_seller": O.stock_cover_days(t.listing_snapshots, t.order_history, as_of),
+    }
+    for table, frame in serving.items():
         write_serving(nan_to_null(stamp_serving(frame, run_ts)), serving_url, table, truncate=True)
         note("publish", table, read_serving(spark, serving_url, table))
 

@@ -48,7 +48,7 @@ def replace_slices(rows: DataFrame, path: str, slice_cols: list[str], slices: Da
     frame = with_slice_markers(rows, listed, slice_cols)
     if keys and table_exists(spark, path):
         touched = listed.select(*slice_cols).distinct()
-        current = spark.read.parquet(path).join(touched.select(*day).distinct(), day, "left_semi")
+        current = spark.read.schema(frame.schema).parquet(path).join(touched.select(*day).distinct(), day, "left_semi")
         # Null-safe: a slice with a null key (seller unknown) is replaced like any other.
         same = [current[c].eqNullSafe(touched[c]) for c in slice_cols]
         kept = current.join(touched, same, "left_anti")
@@ -56,7 +56,7 @@ def replace_slices(rows: DataFrame, path: str, slice_cols: list[str], slices: Da
         scratch = os.path.join(os.path.dirname(path.rstrip("/")), f"_rewrite-{uuid.uuid4().hex}")
         _write_days(merged, scratch, day, keys, dynamic=False)
         # The scratch files already hold whole sorted slices of one day each: move them without a shuffle.
-        _write_days(spark.read.parquet(scratch), path, day, keys, dynamic=True, shuffle=False)
+        _write_days(spark.read.schema(frame.schema).parquet(scratch), path, day, keys, dynamic=True, shuffle=False)
         _delete(spark, scratch)
     else:
         _write_days(frame, path, day, keys, dynamic=True)
