@@ -271,7 +271,7 @@ class GroupingRun:
     @property
     def groups(self) -> DataFrame:
         if self._groups is None:
-            self._groups = G.product_groups(self.rollup, self.pairs.checkpoint())
+            self._groups = G.product_groups(self.rollup, self.pairs)
         return self._groups
 
     @property
