@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.llm import exact_dedup, mixing, quality
+from vitrine.llm import exact_dedup, mixing, quality, tokens, url_rules
+from vitrine.llm import personal_data as personal_data_spans
 from vitrine.sources.tables import read_table
 
 
@@ -21,3 +23,30 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality measures of each document and whether it stays, by its own and its host's failures."""
     return quality.judge_documents(read_table(spark, base_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data found in each document: counts per kind, a digest of the plain kinds, all spans."""
+    found = personal_data_spans.personal_spans(read_table(spark, base_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    plain = ("email", "ip", "card", "phone")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, plain), F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*plain))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages the crawl rules allow, and the rule that decided."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_rules.judge_urls(read_table(spark, base_dir, "pages"), rules)
+
+
+def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count of each document with digests of its ids and of the text that they decode to."""
+    encoded = tokens.encode_documents(read_table(spark, base_dir, "documents"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
