@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import exact_dedup, mixing, quality, tokens, url_rules
+from vitrine.llm import exact_dedup, mixing, quality, repeats, tokens, url_rules
 from vitrine.llm import personal_data as personal_data_spans
 from vitrine.sources.tables import read_table
 
@@ -50,3 +50,19 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _without_repeats(spark: SparkSession, base_dir: str, kind: repeats.Passages) -> DataFrame:
+    return repeats.remove_repeats(read_table(spark, base_dir, "documents"), kind).withColumn("kept_sha256", F.sha2("kept", 256))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without stretches of 100 bytes that stood in the corpus before."""
+    left = _without_repeats(spark, base_dir, repeats.BYTES)
+    return left.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def repeated_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that stood in the corpus before."""
+    left = _without_repeats(spark, base_dir, repeats.WORDS)
+    return left.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256")
