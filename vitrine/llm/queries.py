@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import exact_dedup, mixing, quality, repeats, tokens, url_rules
+from vitrine.llm import exact_dedup, mixing, near_dedup, quality, repeats, tokens, url_rules
 from vitrine.llm import personal_data as personal_data_spans
 from vitrine.sources.tables import read_table
 
@@ -66,3 +66,8 @@ def repeated_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without passages of 20 words that stood in the corpus before."""
     left = _without_repeats(spark, base_dir, repeats.WORDS)
     return left.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256")
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles, and which one stays."""
+    return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"))

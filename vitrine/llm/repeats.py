@@ -68,12 +68,16 @@ _words = _Words()
 _byte_units = np.array([xxhash.xxh3_64_intdigest(bytes([i])) for i in range(256)], np.uint64)
 
 
-def word_units(text: str) -> np.ndarray:
+def word_hashes(text: bytes) -> np.ndarray:
     """Hashes of the words; ``bytes.split`` parts at the six ASCII white-space characters."""
-    words = text.encode().split()
+    words = text.split()
     return np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
 
 
+def word_units(text: str) -> np.ndarray:
+    return word_hashes(text.encode())
+
+
 def byte_units(text: str) -> np.ndarray:
     return _byte_units[np.frombuffer(text.encode(), np.uint8)]
 
