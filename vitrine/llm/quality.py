@@ -64,7 +64,8 @@ def host_rates(measured: DataFrame) -> DataFrame:
     The prior Beta(a, b) matches mean and variance of the hosts' own rates. Where these don't vary
     more than chance allows, or there is one host, the prior weighs as much as a mean host.
     """
-    hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
+    failed = F.sum(F.col("base_failed").cast("long"))
+    hosts = staged(measured.groupBy("host").agg(F.count(F.lit(1)).alias("n_docs"), failed.alias("n_failed")), "quality-hosts")
     moments = hosts.agg(
         (F.sum("n_failed") / F.sum("n_docs")).alias("mean"), F.var_pop(F.col("n_failed") / F.col("n_docs")).alias("var"),
         F.avg(1 / F.col("n_docs")).alias("chance"), F.avg("n_docs").alias("docs"))
@@ -93,6 +94,9 @@ def good_documents(docs: DataFrame, host: str = "source", max_failure_rate: floa
 
     Texts are measured twice, once for the hosts and once for the rows, rather than stored.
     """
-    rates = staged(host_rates(measures(docs, host)), "quality-hosts")
+    rates = host_rates(measures(docs, host))
     rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), F.coalesce("text", F.lit("")).alias("_text"))
-    return _judged(_with_measures(rows), rates, max_failure_rate).where("kept").select("row.*")
+    judged = _judged(_with_measures(rows), rates, max_failure_rate)
+    # Always true, but only known at run time: Spark would otherwise move the filter below the measures
+    # and work them out anew wherever the condition names them.
+    return judged.where(F.when(F.monotonically_increasing_id() >= 0, F.col("kept"))).select("row.*")
