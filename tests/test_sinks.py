@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
-from vitrine.sources.sinks import read_slices, replace_slices
+from vitrine.sources.sinks import create_table_if_absent, read_slices, replace_slices
 
 SCHEMA = "correspondent_date date, seller_id bigint, item_id string, price double"
 D1, D2 = dt.date(2024, 12, 30), dt.date(2024, 12, 31)
@@ -50,3 +50,11 @@ def test_replace_single_column_slices(spark):
     replace_slices(spark.createDataFrame([(D2, 2, "b", 2.0)], SCHEMA), path, ["correspondent_date"])
     replace_slices(spark.createDataFrame([(D1, 3, "c", 3.0)], SCHEMA), path, ["correspondent_date"])
     assert _rows(read_slices(spark, path)) == [(D1, 3, "c", 3.0), (D2, 2, "b", 2.0)]
+
+
+def test_created_table_is_empty_readable_and_fillable(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="vitrine-slices-"), "empty")
+    create_table_if_absent(spark, path, SCHEMA, ["correspondent_date", "seller_id"])
+    assert _rows(read_slices(spark, path)) == []
+    replace_slices(spark.createDataFrame([(D1, 1, "a", 1.0)], SCHEMA), path, ["correspondent_date", "seller_id"])
+    assert _rows(read_slices(spark, path)) == [(D1, 1, "a", 1.0)]

@@ -630,15 +630,16 @@ def order_facts(landed: DataFrame, sellers: DataFrame, run_ts=None) -> Loaded:
     """One row per order of the landed order pages, from its first payment and first line.
 
     The order id is the first payment's order_id, so an order without payments is rejected.
-    The seller comes from the order payload; a (seller, order) repeated keeps the greatest
-    (file_name, position, entry).
+    The seller comes from the order payload, landing_seller_id from the store whose pages hold it. An
+    order repeated within a store's landing day keeps the greatest (file_name, position, entry), so
+    the rows don't depend on which days are loaded together.
     """
     base = prepare(landed, sellers, {"orders": None})
     good, rejects = split(base, F.coalesce(kind_reason("object"), missing_reason("v", ["$.results"])))
     entries = _entries(good, "$.results")
     fields = entries.select(
         "store_name", "dataset", "landing_day", "file_name", "position", "entry", "correspondent_date",
-        F.to_json("e").alias("element"),
+        F.to_json("e").alias("element"), F.col("seller_id").alias("landing_seller_id"),
         J.get("e", "$.payments[0].order_id", "bigint").alias("order_id"),
         J.get("e", "$.pack_id", "bigint").alias("pack_id"),
         _api_instant(J.get("e", "$.date_created", "string")).alias("date_created"),
@@ -657,7 +658,7 @@ def order_facts(landed: DataFrame, sellers: DataFrame, run_ts=None) -> Loaded:
     )
     good_orders, order_rejects = split(fields, F.when(F.col("order_id").isNull(), F.lit("missing_payment")))
     payload = [n for n, _ in ORDER_FACTS_SCHEMA if n not in ("seller_id", "order_id", "process_time")]
-    kept = keep_greatest(good_orders, ["seller_id", "order_id"], ["file_name", "position", "entry"],
-                         payload + ["correspondent_date"])
-    rows = conform(stamp(kept, run_ts), ORDER_FACTS_SCHEMA + [("correspondent_date", "date")])
+    kept = keep_greatest(good_orders, ["correspondent_date", "landing_seller_id", "seller_id", "order_id"],
+                         ["file_name", "position", "entry"], payload)
+    rows = conform(stamp(kept, run_ts), ORDER_FACTS_SCHEMA + [("correspondent_date", "date"), ("landing_seller_id", "bigint")])
     return Loaded(rows, rejects.unionByName(order_rejects))

@@ -3,6 +3,7 @@ WITH pages AS (
     SELECT DISTINCT s.seller_id, l.landing_day, l.element
     FROM landed_pages l JOIN seller_accounts s ON s.store_name = l.store_name
     WHERE l.dataset = 'orders' AND json_valid(l.element) AND json_type(l.element::JSON) = 'OBJECT'
+      AND json_exists(l.element::JSON, '$.paging') AND json_exists(l.element::JSON, '$.results')
 ),
 per_day AS (
     SELECT seller_id, landing_day, count(*) AS n_pages,

@@ -18,6 +18,8 @@ from vitrine.operators import ledger as LG
 from vitrine.sources.sinks import create_table_if_absent, replace_slices
 
 SLICE = ["correspondent_date", "seller_id"]
+# An order's own seller can differ from the store that landed it, so its slices go by the store.
+ORDER_SLICE = ["correspondent_date", "landing_seller_id"]
 
 # Target table: loader and the datasets it reads.
 TABLE_LOADS = {
@@ -53,15 +55,17 @@ def load_pending(landed: DataFrame, sellers: DataFrame, ledger: DataFrame, table
     target = os.path.join(out_root, table_name)
     if table_name == "items_promotions":
         create_table_if_absent(landed.sparkSession, target, _schema_ddl(L.PROMOTIONS_SCHEMA), SLICE)
+    fresh, keys = loaded.rows, ORDER_SLICE if table_name == "orders" else SLICE
     if table_name == "items_visits":
-        # Visits replace the visit days found in the data; the ledger is marked by landing day.
-        slices = loaded.rows.select(*SLICE).distinct()
+        # Landings overlap in visit days: each day found in the data is built again from all of them.
+        slices = fresh.select(*SLICE).distinct()
+        fresh = loader(landed.where(F.col("dataset").isin(datasets)), sellers, run_ts).rows.join(slices, SLICE, "left_semi")
     else:
-        slices = pending.select(F.col("landing_day").alias("correspondent_date"), "seller_id")
-    replace_slices(loaded.rows, target, SLICE, slices)
+        slices = pending.select(F.col("landing_day").alias("correspondent_date"), F.col("seller_id").alias(keys[1]))
+    replace_slices(fresh, target, keys, slices)
     reject_slices = pending.select("landing_day", "seller_id")
     replace_slices(loaded.rejects, os.path.join(out_root, "rejects", table_name), ["landing_day", "seller_id"],
                    reject_slices)
     done = pending.select("seller_id", F.lit(table_name).alias("table_name"),
                           F.col("landing_day").alias("process_date"))
-    return loaded.rows, LG.mark_slices_loaded(ledger, done, run_ts)
+    return fresh, LG.mark_slices_loaded(ledger, done, run_ts)

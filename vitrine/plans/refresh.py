@@ -102,7 +102,7 @@ def publish_serving(spark: SparkSession, base_dir: str, url: str = LOCAL_SERVING
 
 # Column types of the typed listing export.
 LISTING_EXPORT_TYPES = (
-    "item_id VARCHAR(32), item_name VARCHAR(512), seller_id BIGINT, url VARCHAR(1024), price DOUBLE, "
+    "item_id STRING, item_name STRING, seller_id BIGINT, url STRING, price DOUBLE, "
     "stock BIGINT, sold_quantity BIGINT"
 )
 

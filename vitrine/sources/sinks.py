@@ -64,9 +64,9 @@ def replace_slices(rows: DataFrame, path: str, slice_cols: list[str], slices: Da
 
 def _write_days(frame: DataFrame, path: str, day: list[str], keys: list[str], dynamic: bool,
                 shuffle: bool = True) -> None:
-    """Write ``frame`` partitioned by ``day``, each task holding whole slices sorted by key."""
+    """Write ``frame`` partitioned by ``day``, sorted by key; large slices are dealt to several tasks."""
     if shuffle:
-        frame = frame.repartition(*day, *keys)
+        frame = frame.hint("rebalance", *day, *keys)
     writer = frame.sortWithinPartitions(*day, *keys).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -96,9 +96,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_table_if_absent(spark: SparkSession, path: str, schema: str, slice_cols: list[str]) -> None:
-    """Create an empty table at ``path``, partitioned like ``replace_slices`` writes it, unless one exists."""
+    """Create an empty table at ``path``, partitioned by day like ``replace_slices`` writes it, unless one exists.
+
+    One marker row on an early day keeps the table's columns readable.
+    """
     if not table_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(*slice_cols[:1]).parquet(path)
+        rows = spark.createDataFrame([], schema)
+        early = spark.range(1).select(F.lit("1970-01-01").cast(rows.schema[slice_cols[0]].dataType).alias(slice_cols[0]),
+                                      *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in slice_cols[1:]])
+        with_slice_markers(rows, early, slice_cols).write.mode("errorifexists").partitionBy(*slice_cols[:1]).parquet(path)
 
 
 def append(rows: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
