@@ -115,7 +115,7 @@ class TextEncoder:
     def _chunk(self, chunk: str) -> list[int]:
         if self.cut and "<" in chunk and len(pieces := self.cut.split(chunk)) > 1:
             return [i for p in pieces if p for i in ([self.special[p]] if p in self.special else self._chunk(p))]
-        if chunk.isascii():
+        if chunk.isascii() and chunk.isprintable():  # control characters have other byte-level forms
             words = _ASCII_WORD.findall(chunk.lower())
         else:
             words = [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
