@@ -83,9 +83,8 @@ def _common(left: pa.Array, right: pa.Array) -> pa.Array:
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are alike enough."""
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"{c}_text"), F.col("n_shingles").alias(f"{c}_n"))
-    sizes = lambda c: side(c).select(c, f"{c}_n")
-    near = pairs.join(sizes("a"), "a").join(sizes("b"), "b").where(f"100 * least(a_n, b_n) >= {MIN_PERCENT} * greatest(a_n, b_n)")
-    both = near.join(side("b").drop("b_n"), "b").join(side("a").drop("a_n"), "a").withColumn("common", _common("a_text", "b_text"))
+    both = pairs.join(side("b"), "b").join(side("a"), "a").where(f"100 * least(a_n, b_n) >= {MIN_PERCENT} * greatest(a_n, b_n)")
+    both = both.withColumn("common", _common("a_text", "b_text"))
     return both.where(f"100 * common >= {MIN_PERCENT} * (a_n + b_n - common)").select("a", "b")
 
 
