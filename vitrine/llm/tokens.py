@@ -13,16 +13,20 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Entries that a worker keeps of words it has encoded before it starts again.
-MAX_KNOWN = 300_000
-_CHUNK = re.compile(r"[^ \t-\r]+")
+#: Words that a worker remembers, those used last.
+MAX_KNOWN = 500_000
+#: Texts that are encoded at once.
+BLOCK = 2_500
 #: What the split pattern means for text that is ASCII and in lower case.
 _ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
 
@@ -32,7 +36,11 @@ class MergeAutomaton:
 
     def __init__(self, vocab: dict[str, int], merges: list, word_end: str = "</w>"):
         self.vocab, self.word_end = vocab, word_end
-        self.longest = max(len(t.removesuffix(word_end)) for t in vocab)
+        #: Length of the longest token for each beginning of three symbols; others have two at most.
+        self.reach: dict[str, int] = {}
+        for token in vocab:
+            body = token.removesuffix(word_end)
+            self.reach[body[:3]] = max(len(body), self.reach.get(body[:3], 0))
         self.gadgets: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for order, pair in enumerate(merges):
@@ -70,27 +78,31 @@ class MergeAutomaton:
     def encode(self, word: str) -> list[int]:
         """Token ids of a word in byte-level characters: follow the one path that spells it."""
         n = len(word)
-        if n <= self.longest and (whole := self.vocab.get(word + self.word_end)) is not None:
+        if (whole := self.vocab.get(word + self.word_end)) is not None:
             return [whole]
-        state, start = [0] * (n + 1), [0] * (n + 1)
-        for end in range(1, n + 1):
-            for at in range(max(0, end - self.longest), end):
+        out, starts, dead = [], [], set()
+        at, most = 0, n
+        while at < n:
+            for end in range(min(most, at + self.reach.get(word[at:at + 3], 2)), at, -1):
                 token = self.vocab.get(word[at:end] if end < n else word[at:] + self.word_end)
-                if token is not None and (at == 0 or self.follows(state[at], token)):
-                    state[end], start[end] = token, at
+                if token is not None and end not in dead and (not out or self.follows(out[-1], token)):
+                    out.append(token)
+                    starts.append(at)
+                    at, most = end, n
                     break
-        out, end = [], n
-        while end:
-            out.append(state[end])
-            end = start[end]
-        return out[::-1]
+            else:
+                # One path only leads to each place, so this place is not on the word's.
+                dead.add(at)
+                out.pop()
+                at, most = starts.pop(), at - 1
+        return out
 
 
 class TextEncoder:
     """Encodes whole texts like the tokenizer file it is made from, and decodes ids.
 
     Normal form, lower case and word splitting are the file's own; what lies between two ASCII
-    white-space characters is encoded once and remembered.
+    white-space characters is a chunk, and each distinct chunk of a block of texts is encoded once.
     """
 
     def __init__(self, spec: str):
@@ -102,15 +114,8 @@ class TextEncoder:
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         library = Tokenizer.from_str(spec)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
-        self.chunks: dict[str, list[int]] = {}
-        self.words: dict[str, list[int]] = {}
-
-    def _word(self, word: str) -> list[int]:
-        if (ids := self.words.get(word)) is None:
-            if len(self.words) > MAX_KNOWN:
-                self.words.clear()
-            ids = self.words[word] = self.automaton.encode(word)
-        return ids
+        self.texts = pa.array([self.labels.get(i, "") for i in range(max(self.labels) + 1)], pa.string())
+        self._word = lru_cache(MAX_KNOWN)(self.automaton.encode)
 
     def _chunk(self, chunk: str) -> list[int]:
         if self.cut and "<" in chunk and len(pieces := self.cut.split(chunk)) > 1:
@@ -121,17 +126,29 @@ class TextEncoder:
             words = [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
         return self._word(words[0]) if len(words) == 1 else [i for w in words for i in self._word(w)]
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        known = self.chunks
-        for chunk in _CHUNK.findall(text):
-            ids = known.get(chunk)
-            if ids is None:
-                if len(known) > MAX_KNOWN:
-                    known.clear()
-                ids = known[chunk] = self._chunk(chunk)
-            out += ids
-        return out
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, none for a null."""
+        blocks = [self._block(texts.slice(at, BLOCK)) for at in range(0, len(texts), BLOCK)]
+        return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
+
+    def _block(self, texts: pa.Array) -> pa.Array:
+        chunks = pc.split_pattern_regex(texts.fill_null(""), r"[ \t-\r]+")
+        coded = chunks.flatten().dictionary_encode()
+        distinct = [self._chunk(c) for c in coded.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
+        ids = np.fromiter(chain.from_iterable(distinct), np.int32, sizes.sum())
+        which = coded.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes[which])))
+        shift = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        own = ids[np.repeat(shift, sizes[which]) + np.arange(ends[-1])]
+        return pa.ListArray.from_arrays(pa.array(ends[chunks.offsets.to_numpy()], pa.int32()), pa.array(own))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The labels of each list's ids joined by spaces; empty for a null."""
+        ids = ids.fill_null([])
+        labels = self.texts.take(ids.flatten())
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, labels), " ")
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -157,16 +174,11 @@ class BpeCodec:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            encoder, ids, ends = _encoder(spec.value), [], [0]
-            for text in texts:
-                ids.append(np.array(encoder.encode(text.as_py() or ""), np.int32))
-                ends.append(ends[-1] + len(ids[-1]))
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(ids or [np.zeros(0, np.int32)]))
+            return _encoder(spec.value).encode(texts)
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            labels = _encoder(spec.value).labels
-            return pa.array([" ".join(map(labels.__getitem__, own.values.to_pylist() if own.is_valid else ())) for own in ids], pa.string())
+            return _encoder(spec.value).decode(ids)
 
         self.encode, self.decode = encode, decode
 
