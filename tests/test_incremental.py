@@ -6,6 +6,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators import landed_tables as L
+from vitrine.operators.ledger import pending_slices
+from vitrine.plans import jobs
 from vitrine.plans.incremental import load_pending
 from vitrine.sources.sinks import read_slices
 from vitrine.sources.tables import Tables
@@ -33,3 +36,28 @@ def test_order_and_repetition_of_loads_do_not_matter(spark, sf_dir, table, datas
     assert together
     assert _load(spark, landed, sellers, table, [[d] for d in reversed(days)]) == together
     assert _load(spark, landed, sellers, table, [days, days[:1]]) == together
+
+
+def test_a_load_keeps_its_table_rejects_and_ledger(spark, sf_dir):
+    tables = Tables(spark, sf_dir)
+    out = tempfile.mkdtemp(prefix="vitrine-loads-")
+    want = L.shipping_costs(tables.landed_pages, tables.seller_accounts)
+    first = jobs.load_shipping_costs(spark, sf_dir, out_root=out)
+    rows = sorted(map(str, first.collect()))
+    assert rows == sorted(map(str, want.rows.select(first.columns).collect())) and rows
+    rejects = os.path.join(out, "rejects", "items_shipping_cost")
+    assert read_slices(spark, rejects).count() == want.rejects.count()
+    ledger = read_slices(spark, os.path.join(out, "ingest_ledger"))
+    marks = sorted(map(str, ledger.collect()))
+    assert marks and pending_slices(ledger).isEmpty()
+    # A later run stamp would show in rows and marks if anything were loaded again.
+    again = jobs.load_shipping_costs(spark, sf_dir, "2025-02-01T00:00:00+00:00", out)
+    assert sorted(map(str, again.collect())) == rows
+    assert sorted(map(str, read_slices(spark, os.path.join(out, "ingest_ledger")).collect())) == marks
+
+
+def test_a_day_without_rows_clears_its_slice(spark):
+    out = tempfile.mkdtemp(prefix="vitrine-loads-")
+    rows = spark.sql("SELECT 'a' AS sku, date'2025-01-01' AS day UNION ALL SELECT 'b', date'2025-01-01'")
+    assert jobs.replace_day(rows, "profile", "day", "2025-01-01", out).count() == 2
+    assert jobs.replace_day(rows.where("sku = 'c'"), "profile", "day", "2025-01-01", out).count() == 0

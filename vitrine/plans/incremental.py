@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import landed_tables as L
 from vitrine.operators import ledger as LG
-from vitrine.sources.sinks import create_table_if_absent, replace_slices
+from vitrine.sources.sinks import create_table_if_absent, read_slices, replace_slices, table_exists
 
 SLICE = ["correspondent_date", "seller_id"]
 # An order's own seller can differ from the store that landed it, so its slices go by the store.
@@ -49,8 +49,11 @@ def load_pending(landed: DataFrame, sellers: DataFrame, ledger: DataFrame, table
     loader, datasets = TABLE_LOADS[table_name]
     pending = LG.pending_slices(ledger).where(F.col("table_name") == table_name).select(
         "seller_id", F.col("process_date").alias("landing_day"))
-    rows = landed.where(F.col("dataset").isin(datasets)).join(sellers.select("store_name", "seller_id"), "store_name")
-    rows = rows.join(pending, ["seller_id", "landing_day"], "left_semi").drop("seller_id")
+    wanted = landed.where(F.col("dataset").isin(datasets))
+    stores = pending.join(sellers.select("store_name", "seller_id"), "seller_id").select("store_name", "landing_day")
+    # Rows of unknown stores belong to no slice; each load puts them all among the rejects again.
+    unknown = wanted.join(sellers, "store_name", "left_anti")
+    rows = wanted.join(stores, ["store_name", "landing_day"], "left_semi").unionByName(unknown)
     loaded = loader(rows, sellers, run_ts)
     target = os.path.join(out_root, table_name)
     if table_name == "items_promotions":
@@ -63,9 +66,34 @@ def load_pending(landed: DataFrame, sellers: DataFrame, ledger: DataFrame, table
     else:
         slices = pending.select(F.col("landing_day").alias("correspondent_date"), F.col("seller_id").alias(keys[1]))
     replace_slices(fresh, target, keys, slices)
-    reject_slices = pending.select("landing_day", "seller_id")
+    reject_slices = pending.select("landing_day", "seller_id").unionByName(
+        unknown.select("landing_day", F.lit(None).cast("long").alias("seller_id")).distinct())
     replace_slices(loaded.rejects, os.path.join(out_root, "rejects", table_name), ["landing_day", "seller_id"],
                    reject_slices)
     done = pending.select("seller_id", F.lit(table_name).alias("table_name"),
                           F.col("landing_day").alias("process_date"))
     return fresh, LG.mark_slices_loaded(ledger, done, run_ts)
+
+
+def load_table(landed: DataFrame, sellers: DataFrame, ledger: DataFrame, table_name: str, out_root: str,
+               run_ts=LG.DEFAULT_RUN_TS) -> DataFrame:
+    """Load all outstanding slices of ``table_name`` under ``out_root``; return the stored table.
+
+    The ledger kept there says what is outstanding. The first load has none yet: it takes over
+    ``ledger`` with every landed slice pending, as the table holds none of them. Later loads add the
+    slices that have landed since, so a load without new slices changes nothing. The ledger is
+    replaced last; a load that breaks off before is done again with the same result.
+    """
+    spark = landed.sparkSession
+    path = os.path.join(out_root, "ingest_ledger")
+    own = F.col("table_name") == table_name
+    arrived = LG.rebuild_ledger(landed, sellers).where(own)
+    known = read_slices(spark, path).where(own).select(*LG.LEDGER_COLUMNS) if table_exists(spark, path) else None
+    if known is None or known.isEmpty():
+        current = LG.register_slices(ledger.where(own), arrived, run_ts)
+    else:
+        current = known.unionByName(arrived.join(known, LG.SLICE_KEY, "left_anti").select(*LG.LEDGER_COLUMNS))
+    current = current.checkpoint()
+    fresh, marked = load_pending(landed, sellers, current, table_name, out_root, run_ts)
+    replace_slices(marked, path, ["table_name"], marked.select("table_name").distinct())
+    return read_slices(spark, os.path.join(out_root, table_name)).select(fresh.columns)

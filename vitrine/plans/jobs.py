@@ -1,13 +1,19 @@
 """Jobs over a folder of stored tables: each takes (spark, base_dir) and returns its result frame.
 
-These are the entry points a scheduler calls. They only read tables and chain operators; the
-writing side of the daily refresh (slice replacement, ledger updates) lives in
-``vitrine.plans.incremental`` and ``vitrine.plans.refresh``.
+These are the entry points a scheduler calls. Jobs that keep a table take ``out_root``, the folder
+that holds it: they replace their slices there and return what is stored. Without one they write to
+a new folder under the checkpoint folder.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitrine.functions.timecols import date_lit
 
 from vitrine.operators import competitors as C
 from vitrine.operators import grouping as G
@@ -18,7 +24,10 @@ from vitrine.operators import listings as LS
 from vitrine.operators import orders as O
 from vitrine.operators import uploads as U
 from vitrine.operators import worklists as W
+from vitrine.plans.incremental import load_table
+from vitrine.session import checkpoint_dir, scratch_path
 from vitrine.sources import landed as LD
+from vitrine.sources.sinks import read_slices, replace_slices
 from vitrine.sources.tables import Tables
 
 LISTING_DAY = "2024-12-31"
@@ -30,64 +39,77 @@ def _t(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
 
+def _root(spark: SparkSession, out_root: str | None) -> str:
+    checkpoint_dir(spark)
+    return out_root or scratch_path(spark, f"tables-{uuid.uuid4().hex}")
+
+
+def replace_day(rows: DataFrame, name: str, day_col: str, as_of, out_root: str | None) -> DataFrame:
+    """Replace the as_of slice of table ``name``, also by nothing; return the slice as stored."""
+    spark = rows.sparkSession
+    path = os.path.join(_root(spark, out_root), name)
+    replace_slices(rows, path, [day_col], spark.range(1).select(date_lit(as_of).alias(day_col)))
+    return read_slices(spark, path).where(F.col(day_col) == date_lit(as_of)).select(rows.columns)
+
+
 # ---------------------------------------------------------------- landed loads (all landed slices)
 
 
-def _load(loader, spark, base_dir, run_ts) -> DataFrame:
+def _load(table, spark, base_dir, run_ts, out_root) -> DataFrame:
     t = _t(spark, base_dir)
-    return loader(t.landed_pages, t.seller_accounts, run_ts).rows
+    return load_table(t.landed_pages, t.seller_accounts, t.ingest_ledger, table, _root(spark, out_root), run_ts)
 
 
-def load_listing_details(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.listing_details, spark, base_dir, run_ts)
+def load_listing_details(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("items_details", spark, base_dir, run_ts, out_root)
 
 
-def load_listing_fees(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.listing_fees, spark, base_dir, run_ts)
+def load_listing_fees(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("items_costs", spark, base_dir, run_ts, out_root)
 
 
-def load_catalog_positions(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.catalog_positions, spark, base_dir, run_ts)
+def load_catalog_positions(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("items_catalog", spark, base_dir, run_ts, out_root)
 
 
-def load_fulfillment_stock(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.fulfillment_stock, spark, base_dir, run_ts)
+def load_fulfillment_stock(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("items_fullfilment", spark, base_dir, run_ts, out_root)
 
 
-def load_channel_prices(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.channel_prices, spark, base_dir, run_ts)
+def load_channel_prices(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("items_prices", spark, base_dir, run_ts, out_root)
 
 
-def load_shipping_costs(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.shipping_costs, spark, base_dir, run_ts)
+def load_shipping_costs(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("items_shipping_cost", spark, base_dir, run_ts, out_root)
 
 
-def load_competitor_prices(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.competitor_prices, spark, base_dir, run_ts)
+def load_competitor_prices(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("items_competitors_prices", spark, base_dir, run_ts, out_root)
 
 
-def load_competitor_details(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.competitor_details, spark, base_dir, run_ts)
+def load_competitor_details(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("items_competitors_details", spark, base_dir, run_ts, out_root)
 
 
-def load_catalog_competitors(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.catalog_competitors, spark, base_dir, run_ts)
+def load_catalog_competitors(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("items_competitors_catalog", spark, base_dir, run_ts, out_root)
 
 
-def load_shipping_channels(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.shipping_channels, spark, base_dir, run_ts)
+def load_shipping_channels(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("items_free_shipping_status", spark, base_dir, run_ts, out_root)
 
 
-def load_daily_visits(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.daily_visits, spark, base_dir, run_ts)
+def load_daily_visits(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("items_visits", spark, base_dir, run_ts, out_root)
 
 
-def load_promotions(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.promotions, spark, base_dir, run_ts)
+def load_promotions(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("items_promotions", spark, base_dir, run_ts, out_root)
 
 
-def order_facts(spark, base_dir, run_ts=RUN_TS):
-    return _load(L.order_facts, spark, base_dir, run_ts)
+def order_facts(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    return _load("orders", spark, base_dir, run_ts, out_root)
 
 
 def refresh_competitor_profiles(spark, base_dir, run_ts=RUN_TS):
@@ -213,8 +235,9 @@ def trailing_sales(spark, base_dir, as_of=SALES_DAY):
     return O.trailing_sales(_t(spark, base_dir).order_history, as_of)
 
 
-def sales_profile(spark, base_dir, as_of=SALES_DAY):
-    return O.sales_profile(_t(spark, base_dir).order_history, as_of)
+def sales_profile(spark, base_dir, as_of=SALES_DAY, out_root=None):
+    profile = O.sales_profile(_t(spark, base_dir).order_history, as_of)
+    return replace_day(profile, "sales_profile", "insertion_date", as_of, out_root)
 
 
 def seller_daily_summary(spark, base_dir):
@@ -280,6 +303,14 @@ class GroupingRun:
             self._grouping = G.product_grouping(self.totals, self.rollup, self.groups, self.as_of)
         return self._grouping
 
+    def checked(self) -> DataFrame:
+        """The grouping, computed once; raises if a name has no group or a seller is in a group twice."""
+        grouping = self.grouping.checkpoint()
+        failed = G.grouping_checks(self.totals, self.rollup, self.groups, grouping).where(~F.col("passed")).collect()
+        if failed:
+            raise RuntimeError(f"grouping checks failed: {[r.check for r in failed]}")
+        return grouping
+
 
 def active_listing_totals(spark, base_dir, as_of=LISTING_DAY):
     return LS.active_listing_totals(_t(spark, base_dir).listing_snapshots, as_of)
@@ -301,8 +332,9 @@ def product_groups(spark, base_dir, as_of=LISTING_DAY):
     return GroupingRun(spark, base_dir, as_of).groups
 
 
-def product_grouping(spark, base_dir, as_of=LISTING_DAY):
-    return GroupingRun(spark, base_dir, as_of).grouping
+def product_grouping(spark, base_dir, as_of=LISTING_DAY, out_root=None):
+    checkpoint_dir(spark)
+    return replace_day(GroupingRun(spark, base_dir, as_of).checked(), "group_items", "correspondent_date", as_of, out_root)
 
 
 def grouping_checks(spark, base_dir, as_of=LISTING_DAY):
@@ -331,9 +363,10 @@ def rank_offers(spark, base_dir, as_of=LISTING_DAY, top_n=50):
     return C.rank_offers(items, _t(spark, base_dir).search_responses, as_of)
 
 
-def competitor_suggestions(spark, base_dir, as_of=LISTING_DAY, top_n=50, excluded_sellers=()):
+def competitor_suggestions(spark, base_dir, as_of=LISTING_DAY, top_n=50, excluded_sellers=(), out_root=None):
     items = top_items_per_seller(spark, base_dir, as_of, top_n, excluded_sellers)
-    return C.competitor_suggestions(items, _t(spark, base_dir).search_responses, as_of)
+    found = C.competitor_suggestions(items, _t(spark, base_dir).search_responses, as_of)
+    return replace_day(found, "suggestions", "correspondent_date", as_of, out_root)
 
 
 def competitor_ids_from_links(spark, base_dir, as_of=LISTING_DAY):

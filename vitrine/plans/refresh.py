@@ -30,7 +30,7 @@ from vitrine.operators import worklists as W
 from vitrine.plans import jobs
 from vitrine.plans.incremental import TABLE_LOADS, load_pending
 from vitrine.session import checkpoint_dir, scratch_path
-from vitrine.sources.sinks import overwrite, read_slices, replace_slices, table_exists
+from vitrine.sources.sinks import overwrite, read_slices, replace_slices
 from vitrine.sources.tables import Tables
 
 LOCAL_SERVING_URL = "jdbc:derby:memory:vitrine_serving;create=true"
@@ -181,13 +181,6 @@ def daily_refresh(spark: SparkSession, base_dir: str, out_root: str | None = Non
         overwrite(frame, path)
         return spark.read.schema(frame.schema).parquet(path)
 
-    def write_slice(frame: DataFrame, name: str, slice_col: str) -> DataFrame:
-        path = os.path.join(out, name)
-        replace_slices(frame, path, [slice_col])
-        if not table_exists(spark, path):
-            return spark.createDataFrame([], frame.schema)
-        return read_slices(spark, path).select(frame.columns)
-
     ledger = LG.register_landed_day(t.ingest_ledger, t.landed_pages, t.seller_accounts, as_of, run_ts)
     ledger = LG.seed_backfill(ledger, t.seller_accounts, sales_as_of).checkpoint()
     for table in TABLE_LOADS:
@@ -208,23 +201,17 @@ def daily_refresh(spark: SparkSession, base_dir: str, out_root: str | None = Non
     for name, frame in worklists.items():
         note("worklist", name, write_whole(frame, "worklists", name))
 
-    profile = write_slice(O.sales_profile(t.order_history, sales_as_of), "sales_profile", "insertion_date")
+    profile = jobs.sales_profile(spark, base_dir, sales_as_of, out)
     note("sales", "sales_profile", profile)
 
-    run = jobs.GroupingRun(spark, base_dir, as_of)
-    grouping = run.grouping.checkpoint()
-    checks = G.grouping_checks(run.totals, run.rollup, run.groups, grouping)
-    failed = checks.where(~F.col("passed")).collect()
-    if failed:
-        raise RuntimeError(f"grouping checks failed: {[r.check for r in failed]}")
-    grouping = write_slice(grouping, "group_items", "correspondent_date")
+    grouping = jobs.product_grouping(spark, base_dir, as_of, out)
     note("grouping", "group_items", grouping)
 
     top = G.top_items_per_seller(grouping)
     cache = C.search_cache_split(top, t.search_responses, as_of)
     write_whole(cache.where(~F.col("hit")), "search_misses")
-    suggestions = write_slice(C.competitor_suggestions(top, t.search_responses, as_of), "suggestions",
-                              "correspondent_date")
+    suggestions = jobs.replace_day(C.competitor_suggestions(top, t.search_responses, as_of), "suggestions",
+                                    "correspondent_date", as_of, out)
     note("competitors", "suggestions", suggestions)
     note("worklist", "competitor_ids", write_whole(C.competitor_ids_from_links(suggestions), "worklists",
                                                    "competitor_ids"))
