@@ -2,14 +2,17 @@
 
 import os
 import tempfile
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
+from vitrine.operators import landed_tables as L
 from vitrine.plans import jobs, streams
 from vitrine.sources.tables import read_table, table_path
+from vitrine.streaming.landed_loads import LandedStreamLoad
 from vitrine.streaming.order_summary import SellerSummaryStream
 
 
@@ -97,3 +100,19 @@ def test_registered_streams_cover_the_table(spark, sf_dir, name):
     want = batch(spark, sf_dir)
     got = getattr(streams, name)(spark, sf_dir).select(want.columns)
     assert_same_rows(spark_rows(got)[1], spark_rows(want)[1], name)
+
+
+def test_first_batch_without_wanted_rows_and_two_unknown_stores(spark):
+    out = tempfile.mkdtemp(prefix="vitrine-stream-")
+    sellers = spark.createDataFrame([("known", 1)], "store_name string, seller_id bigint")
+    load = LandedStreamLoad(spark, sellers, out, L.channel_prices, list(L.SELLER_PRICE_FEEDS), "items_prices")
+
+    def batch(store, dataset):
+        # Made up for the test: stores that no seller account names.
+        return spark.createDataFrame([(store, dataset, date(2025, 1, 1), "f.json", 0, "{}")],
+                                     "store_name string, dataset string, landing_day date, file_name string, position int, element string")
+
+    load.process(batch("known", "visits"), 0)
+    load.process(batch("other", "prices_mshops"), 1)
+    load.process(batch("third", "prices_mshops"), 2)
+    assert sorted(r.store_name for r in load.rejected().collect()) == ["other", "third"]
