@@ -61,3 +61,12 @@ def test_a_day_without_rows_clears_its_slice(spark):
     rows = spark.sql("SELECT 'a' AS sku, date'2025-01-01' AS day UNION ALL SELECT 'b', date'2025-01-01'")
     assert jobs.replace_day(rows, "profile", "day", "2025-01-01", out).count() == 2
     assert jobs.replace_day(rows.where("sku = 'c'"), "profile", "day", "2025-01-01", out).count() == 0
+
+
+def test_ledger_jobs_go_on_from_the_kept_ledger(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="vitrine-ledger-")
+    jobs.register_slices(spark, sf_dir, out_root=out)
+    assert not pending_slices(read_slices(spark, os.path.join(out, "ingest_ledger"))).isEmpty()
+    n_rows = jobs.mark_slices_loaded(spark, sf_dir, out_root=out).count()
+    kept = read_slices(spark, os.path.join(out, "ingest_ledger"))
+    assert kept.count() == n_rows and pending_slices(kept).isEmpty()

@@ -75,25 +75,39 @@ def load_pending(landed: DataFrame, sellers: DataFrame, ledger: DataFrame, table
     return fresh, LG.mark_slices_loaded(ledger, done, run_ts)
 
 
+def kept_ledger(ledger: DataFrame, out_root: str) -> DataFrame:
+    """The ledger kept under ``out_root``, with the rows of ``ledger`` for tables that it does not know."""
+    path = os.path.join(out_root, "ingest_ledger")
+    if not table_exists(ledger.sparkSession, path):
+        return ledger.select(*LG.LEDGER_COLUMNS)
+    kept = read_slices(ledger.sparkSession, path).select(*LG.LEDGER_COLUMNS)
+    return kept.unionByName(ledger.join(kept.select("table_name").distinct(), "table_name", "left_anti").select(*LG.LEDGER_COLUMNS))
+
+
+def replace_ledger(ledger: DataFrame, out_root: str) -> DataFrame:
+    """Replace the kept ledger's rows of every table in ``ledger``; return those rows."""
+    rows = ledger.checkpoint()
+    replace_slices(rows, os.path.join(out_root, "ingest_ledger"), ["table_name"], rows.select("table_name").distinct())
+    return rows
+
+
 def load_table(landed: DataFrame, sellers: DataFrame, ledger: DataFrame, table_name: str, out_root: str,
                run_ts=LG.DEFAULT_RUN_TS) -> DataFrame:
     """Load all outstanding slices of ``table_name`` under ``out_root``; return the stored table.
 
-    The ledger kept there says what is outstanding. The first load has none yet: it takes over
-    ``ledger`` with every landed slice pending, as the table holds none of them. Later loads add the
+    The ledger kept there says what is outstanding. Before the first load the table holds nothing, so
+    every landed slice is marked pending, in ``ledger`` if none is kept yet. Later loads add the
     slices that have landed since, so a load without new slices changes nothing. The ledger is
     replaced last; a load that breaks off before is done again with the same result.
     """
     spark = landed.sparkSession
-    path = os.path.join(out_root, "ingest_ledger")
     own = F.col("table_name") == table_name
     arrived = LG.rebuild_ledger(landed, sellers).where(own)
-    known = read_slices(spark, path).where(own).select(*LG.LEDGER_COLUMNS) if table_exists(spark, path) else None
-    if known is None or known.isEmpty():
-        current = LG.register_slices(ledger.where(own), arrived, run_ts)
+    known = kept_ledger(ledger, out_root).where(own)
+    if table_exists(spark, os.path.join(out_root, table_name)):
+        current = known.unionByName(arrived.join(known, LG.SLICE_KEY, "left_anti").select(*LG.LEDGER_COLUMNS)).checkpoint()
     else:
-        current = known.unionByName(arrived.join(known, LG.SLICE_KEY, "left_anti").select(*LG.LEDGER_COLUMNS))
-    current = current.checkpoint()
+        current = replace_ledger(LG.register_slices(known, arrived, run_ts), out_root)
     fresh, marked = load_pending(landed, sellers, current, table_name, out_root, run_ts)
-    replace_slices(marked, path, ["table_name"], marked.select("table_name").distinct())
+    replace_ledger(marked, out_root)
     return read_slices(spark, os.path.join(out_root, table_name)).select(fresh.columns)

@@ -24,7 +24,7 @@ from vitrine.operators import listings as LS
 from vitrine.operators import orders as O
 from vitrine.operators import uploads as U
 from vitrine.operators import worklists as W
-from vitrine.plans.incremental import load_table
+from vitrine.plans.incremental import kept_ledger, load_table, replace_ledger
 from vitrine.session import checkpoint_dir, scratch_path
 from vitrine.sources import landed as LD
 from vitrine.sources.sinks import read_slices, replace_slices
@@ -194,22 +194,24 @@ def rebuild_ledger(spark, base_dir):
     return LG.rebuild_ledger(t.landed_pages, t.seller_accounts)
 
 
-def register_slices(spark, base_dir, as_of=LISTING_DAY, run_ts=RUN_TS):
-    t = _t(spark, base_dir)
-    return LG.register_landed_day(t.ingest_ledger, t.landed_pages, t.seller_accounts, as_of, run_ts)
+def register_slices(spark, base_dir, as_of=LISTING_DAY, run_ts=RUN_TS, out_root=None):
+    t, root = _t(spark, base_dir), _root(spark, out_root)
+    ledger = kept_ledger(t.ingest_ledger, root)
+    return replace_ledger(LG.register_landed_day(ledger, t.landed_pages, t.seller_accounts, as_of, run_ts), root)
 
 
 def pending_slices(spark, base_dir):
     return LG.pending_slices(_t(spark, base_dir).ingest_ledger)
 
 
-def mark_slices_loaded(spark, base_dir, run_ts=RUN_TS):
-    return LG.mark_slices_loaded(_t(spark, base_dir).ingest_ledger, None, run_ts)
+def mark_slices_loaded(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    root = _root(spark, out_root)
+    return replace_ledger(LG.mark_slices_loaded(kept_ledger(_t(spark, base_dir).ingest_ledger, root), None, run_ts), root)
 
 
-def seed_backfill(spark, base_dir, as_of=SALES_DAY):
-    t = _t(spark, base_dir)
-    return LG.seed_backfill(t.ingest_ledger, t.seller_accounts, as_of)
+def seed_backfill(spark, base_dir, as_of=SALES_DAY, out_root=None):
+    t, root = _t(spark, base_dir), _root(spark, out_root)
+    return replace_ledger(LG.seed_backfill(kept_ledger(t.ingest_ledger, root), t.seller_accounts, as_of), root)
 
 
 # ---------------------------------------------------------------- orders and sales
