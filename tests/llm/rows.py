@@ -25,5 +25,15 @@ def documents():
     return rows + [(None, "no id " * 30, "a", None, None)]
 
 
+def template_pages(n, pairs, seed=""):
+    """Made-up pages of one template: any two share 0.738 of their shingles, pages 2k and 2k + 1 of the first pairs 0.766."""
+    texts = []
+    for i in range(n):
+        both = 2 if i < 2 * pairs else 0
+        own = [f"{seed}p{i // 2}w{k}" if k < both else f"{seed}d{i}w{k}" for k in range(17)]
+        texts.append(" ".join([f"t{k}" for k in range(100)] + own))
+    return [(i * 7919 % 100_003, text, "a", None, i) for i, text in enumerate(texts)]
+
+
 def frame(spark, rows=None):
     return spark.createDataFrame(documents() if rows is None else rows, SCHEMA)

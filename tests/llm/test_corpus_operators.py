@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.rows import documents, frame
+from tests.llm.rows import documents, frame, template_pages
 from vitrine.llm import chat, exact_dedup, mixing, near_dedup, personal_data, quality, repeats, tokens, url_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -89,6 +89,17 @@ def test_near_copies(spark):
     assert got == brute_components(WITH_ID)
 
 
+def dropped_pages(spark, n, pairs, seed=""):
+    rows = template_pages(n, pairs, seed)
+    dropped = {i for i, r in by_id(near_dedup.near_duplicates(frame(spark, rows))).items() if not r.kept}
+    return dropped, {max(rows[k][0], rows[k + 1][0]) for k in range(0, 2 * pairs, 2)}
+
+
+def test_all_near_copies_among_pages_of_one_template(spark):
+    got, expected = dropped_pages(spark, 300, 40)
+    assert got == expected
+
+
 @pytest.mark.parametrize("kind, size, units, join", [
     (repeats.WORDS, 20, lambda t: t.encode().split(), b" ".join), (repeats.BYTES, 100, lambda t: t.encode(), bytes)])
 def test_repeated_passages(spark, kind, size, units, join):

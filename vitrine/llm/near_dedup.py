@@ -7,9 +7,10 @@ in 40 million pairs. Texts that begin alike are a region. In a region, each text
 neighbours in the order, those with the longest common prefix: where a region is crowded these agree
 far deeper than where it is not. It is also compared with the region's centre, the text that shares
 most regions with others, to which a group of edited copies leads back. Where that leaves several
-groups in a region, each text looks for a link among more neighbours outside its own group, round by
-round, until a round finds none. Every link is confirmed on the shingle sets of both texts. No step
-grows with the square of a region.
+groups in a region, each text looks for a link among more neighbours outside its own group. These
+searches are quick but may miss links in crowded regions, such as pages of one template. So the texts
+of all regions that still hold several groups are joined on their rarest shingles, which finds every
+link left between two groups. Every link is confirmed on the shingle sets of both texts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from vitrine.llm.common import staged
 from vitrine.llm.components import components
@@ -29,7 +30,7 @@ from vitrine.llm.repeats import Hashes, word_hashes
 SHINGLE = 5
 MIN_PERCENT = 75
 N_HASHES, N_ORDERS, DEPTH, LABEL = 96, 32, 3, 10
-#: Neighbours on each side in later rounds, and the share of signature values that make one worth
+#: Neighbours on each side in the wider search, and the share of signature values that make one worth
 #: reading: four standard deviations below the threshold.
 REACH, MIN_AGREED = 8, 0.57
 _FACTORS = (np.random.default_rng(5).integers(1, 1 << 63, N_HASHES, np.int64).astype(np.uint64) << np.uint64(1)) | np.uint64(1)
@@ -80,6 +81,11 @@ def _common(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.int64())
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _shingles(texts: pa.Array) -> pa.Array:
+    return pa.array([shingles(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are alike enough."""
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"{c}_text"), F.col("n_shingles").alias(f"{c}_n"))
@@ -124,19 +130,57 @@ def _centres(shared: DataFrame) -> DataFrame:
     return pairs.select(*_pair("doc_id", "centre"))
 
 
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """The shingles by which a text can be found, with how many of its shingles are left from each on.
+
+    A text's shingles are ordered from rare to common, alike in all texts. Two texts share nothing
+    before their first common shingle, so enough must be left there for all that they have to share:
+    ``MIN_PERCENT`` of the larger text at least.
+    """
+    sets = staged(texts.select("doc_id", "group", "n_shingles", _shingles("text").alias("shingles")), "shingles")
+    rows = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    # A shingle of one text only finds nothing, but it comes before the others.
+    counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ordered = rows.join(counts, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    placed = ordered.join(sets.drop("shingles"), "doc_id").select("doc_id", "group", "n_shingles", F.posexplode("common").alias("at", "c"), F.size("common").alias("n"))
+    left = placed.select("doc_id", "group", "n_shingles", F.col("c.shingle").alias("shingle"), (F.col("n") - F.col("at")).alias("left"))
+    return left.where(f"100 * left >= {MIN_PERCENT} * n_shingles")
+
+
+def _across_groups(texts: DataFrame) -> DataFrame:
+    """All pairs from different groups that can be alike enough, by a prefix filter on rare shingles."""
+    rows = staged(_rare_shingles(texts), "rare-shingles")
+    sizes = rows.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    rows = rows.join(largest, "shingle").withColumn("in_largest", F.col("group") == F.col("largest"))
+    # Texts of a shingle's largest group meet those of other groups only, never each other.
+    meets = F.explode(F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("in_largest")
+    side = lambda c: [F.col("doc_id").alias(c), F.col("group").alias(f"{c}_group"), F.col("n_shingles").alias(f"{c}_n"), F.col("left").alias(f"{c}_left")]
+    larger = rows.select("shingle", meets, *side("x"))
+    # The smaller text of a pair has to share more of its own shingles, so fewer of them can be the first.
+    smaller = rows.where(f"{100 + MIN_PERCENT} * left >= {2 * MIN_PERCENT} * n_shingles").select("shingle", "in_largest", *side("y"))
+    alike = f"x_group <> y_group AND x_n >= y_n AND {100 + MIN_PERCENT} * least(x_left, y_left) >= {MIN_PERCENT} * (x_n + y_n)"
+    return larger.join(smaller, ["shingle", "in_largest"]).where(alike).select(*_pair("x", "y")).distinct()
+
+
+def _split(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of regions that hold several groups of linked texts, each with its group."""
+    groups = components(links).withColumnRenamed("node", "doc_id")
+    placed = shared.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id")).drop("component")
+    split = placed.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    return placed.join(split, "region", "left_semi")
+
+
 def _links(shared: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed links that join all texts of a group, though not every link within it."""
     first = _neighbours(shared.withColumn("group", F.col("doc_id")), 1).unionByName(_centres(shared))
     tried = staged(first.distinct(), "candidates")
-    links = found = staged(_confirmed(tried, texts), "confirmed")
-    while not found.isEmpty():
-        groups = components(links).withColumnRenamed("node", "doc_id")
-        placed = shared.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id")).drop("component")
-        split = placed.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-        pairs = _neighbours(placed.join(split, "region", "left_semi"), REACH)
-        fresh = staged(pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
-        found = staged(_confirmed(fresh, texts), "confirmed")
-        tried, links = tried.unionByName(fresh), links.unionByName(found)
+    links = staged(_confirmed(tried, texts), "confirmed")
+    wider = lambda: _neighbours(_split(shared, links), REACH)
+    rest = lambda: _across_groups(texts.join(_split(shared, links).select("doc_id", "group").distinct(), "doc_id"))
+    for search in (rest,) if links.isEmpty() else (wider, rest):
+        fresh = staged(search().join(tried, ["a", "b"], "left_anti"), "candidates")
+        tried, links = tried.unionByName(fresh), links.unionByName(staged(_confirmed(fresh, texts), "confirmed"))
     return links
 
 
