@@ -100,6 +100,11 @@ def test_all_near_copies_among_pages_of_one_template(spark):
     assert got == expected
 
 
+def test_only_near_copies_of_a_corpus_are_no_neighbours(spark):
+    got, expected = dropped_pages(spark, 300, 1, seed="8")
+    assert got == expected
+
+
 @pytest.mark.parametrize("kind, size, units, join", [
     (repeats.WORDS, 20, lambda t: t.encode().split(), b" ".join), (repeats.BYTES, 100, lambda t: t.encode(), bytes)])
 def test_repeated_passages(spark, kind, size, units, join):

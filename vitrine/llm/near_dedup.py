@@ -178,7 +178,7 @@ def _links(shared: DataFrame, texts: DataFrame) -> DataFrame:
     links = staged(_confirmed(tried, texts), "confirmed")
     wider = lambda: _neighbours(_split(shared, links), REACH)
     rest = lambda: _across_groups(texts.join(_split(shared, links).select("doc_id", "group").distinct(), "doc_id"))
-    for search in (rest,) if links.isEmpty() else (wider, rest):
+    for search in (wider, rest):
         fresh = staged(search().join(tried, ["a", "b"], "left_anti"), "candidates")
         tried, links = tried.unionByName(fresh), links.unionByName(staged(_confirmed(fresh, texts), "confirmed"))
     return links
