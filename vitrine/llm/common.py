@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +29,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def n_words(text):
     """Number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def translated(texts: pa.Array, table: bytes) -> pa.Array:
+    """Strings with their ASCII characters replaced by ``table``; null becomes empty.
+
+    All texts are translated in one go: UTF-8 keeps ASCII bytes apart from those of other characters.
+    """
+    texts = texts.fill_null("")
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    body = data.slice(int(ends[0]), int(ends[-1] - ends[0])).to_pybytes() if data else b""
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends - ends[0]), pa.py_buffer(body.translate(table)))

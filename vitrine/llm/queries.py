@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import exact_dedup, mixing, near_dedup, quality, repeats, tokens, url_rules
+from vitrine.llm import exact_dedup, lexical, manifest, mixing, near_dedup, packing, quality, repeats, tokens, url_rules
 from vitrine.llm import personal_data as personal_data_spans
 from vitrine.sources.tables import read_table
 
@@ -71,3 +71,29 @@ def repeated_words(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles, and which one stays."""
     return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4096 tokens."""
+    packed = packing.pack_documents(read_table(spark, base_dir, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle proofs of all documents by language, and an audit that notices each altered character count."""
+    docs = read_table(spark, base_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    digest = lambda n_chars: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    leaves = docs.select("doc_id", F.col("lang").alias("group"), digest(F.col("n_chars")).alias("leaf"),
+                         F.when(altered, digest(F.col("n_chars") + 1)).alias("seen"))
+    proven = manifest.prove_rows(leaves, ["doc_id"])
+    beside = F.array_join(F.transform("proof", lambda p: F.concat(p["left"], p["right"])), "")
+    audited = proven.withColumn("folded_root", manifest.fold(F.coalesce("seen", "leaf"), F.col("proof")))
+    return audited.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root",
+                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = read_table(spark, base_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return lexical.best_documents(read_table(spark, base_dir, "documents"), items).withColumnRenamed("query_id", "item_id")

@@ -13,22 +13,30 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers, those used last.
-MAX_KNOWN = 500_000
+#: Words, and chunks of unusual text, that a worker remembers: those used last.
+MAX_KNOWN = 400_000
 #: Texts that are encoded at once.
-BLOCK = 2_500
-#: What the split pattern means for text that is ASCII and in lower case.
-_ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
+BLOCK = 1_000
+#: White space, printable ASCII and the letters of Latin-1: text whose normal form is its lower case.
+_PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
+#: What the split pattern means for such text in lower case.
+_PLAIN_WORD = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^\t-\r a-zß-öø-ÿ0-9]+")
+_SPACES = re.compile(r"[\t-\r ]+")
+#: Bytes without a printable Latin-1 character, in byte-level words written with those from 256 on.
+_UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+_BYTE_LEVEL = {b: 256 + n for n, b in enumerate(_UNPRINTED)}
 
 
 class MergeAutomaton:
@@ -53,7 +61,7 @@ class MergeAutomaton:
     def follows(self, u: int, v: int) -> bool:
         """Whether the arc from u to v is there; answers are kept in the table."""
         if (known := self.arcs.get((u, v))) is None:
-            if len(self.arcs) > 4 * MAX_KNOWN:
+            if len(self.arcs) > 3 * MAX_KNOWN:
                 self.arcs.clear()
             known = self.arcs[u, v] = self._replay(u, v)
         return known
@@ -101,30 +109,46 @@ class MergeAutomaton:
 class TextEncoder:
     """Encodes whole texts like the tokenizer file it is made from, and decodes ids.
 
-    Normal form, lower case and word splitting are the file's own; what lies between two ASCII
-    white-space characters is a chunk, and each distinct chunk of a block of texts is encoded once.
+    Texts are split into words by the file's rules, and each distinct word of a block of texts is encoded
+    once. With ``library_merges`` the tokenizers library merges the words; otherwise the automaton reads them.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, library_merges: bool = False):
         parsed = json.loads(spec)
         model = parsed["model"]
-        self.automaton = MergeAutomaton(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.labels = {i: t for t, i in {**model["vocab"], **self.special}.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         library = Tokenizer.from_str(spec)
-        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer[0]
         self.texts = pa.array([self.labels.get(i, "") for i in range(max(self.labels) + 1)], pa.string())
-        self._word = lru_cache(MAX_KNOWN)(self.automaton.encode)
-
-    def _chunk(self, chunk: str) -> list[int]:
-        if self.cut and "<" in chunk and len(pieces := self.cut.split(chunk)) > 1:
-            return [i for p in pieces if p for i in ([self.special[p]] if p in self.special else self._chunk(p))]
-        if chunk.isascii() and chunk.isprintable():  # control characters have other byte-level forms
-            words = _ASCII_WORD.findall(chunk.lower())
+        if library_merges:
+            self.merge = lambda word: [t.id for t in library.model.tokenize(word)]
         else:
-            words = [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
-        return self._word(words[0]) if len(words) == 1 else [i for w in words for i in self._word(w)]
+            self.merge = MergeAutomaton(model["vocab"], model["merges"], model["end_of_word_suffix"]).encode
+        self._word = lru_cache(MAX_KNOWN)(self._ids)
+        self._chunk = lru_cache(MAX_KNOWN // 4)(self._split_unusual)
+
+    def _ids(self, word: str) -> bytes:
+        """A word's ids as 32-bit numbers, which take little room among the known words."""
+        if word in self.special:
+            return array("i", [self.special[word]]).tobytes()
+        plain = word.isascii() and word.isprintable()
+        return array("i", self.merge(word if plain else word.encode().decode("latin-1").translate(_BYTE_LEVEL))).tobytes()
+
+    def _split_unusual(self, chunk: str) -> list[str]:
+        return [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text in normal form; special tokens are words of their own."""
+        if self.cut and "<" in text and len(pieces := self.cut.split(text)) > 1:
+            return [w for p in pieces for w in ([p] if p in self.special else self.split(p))]
+        if _PLAIN.fullmatch(text):
+            return _PLAIN_WORD.findall(text.lower())
+        words = []
+        for chunk in _SPACES.split(text):
+            words += _PLAIN_WORD.findall(chunk.lower()) if _PLAIN.fullmatch(chunk) else self._chunk(chunk)
+        return words
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, none for a null."""
@@ -132,16 +156,17 @@ class TextEncoder:
         return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
 
     def _block(self, texts: pa.Array) -> pa.Array:
-        chunks = pc.split_pattern_regex(texts.fill_null(""), r"[ \t-\r]+")
-        coded = chunks.flatten().dictionary_encode()
-        distinct = [self._chunk(c) for c in coded.dictionary.to_pylist()]
-        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
-        ids = np.fromiter(chain.from_iterable(distinct), np.int32, sizes.sum())
+        words = [self.split(t) if t else [] for t in texts.to_pylist()]
+        firsts = np.cumsum([0, *map(len, words)])
+        coded = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
+        distinct = list(map(self._word, coded.dictionary.to_pylist()))
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
+        ids = np.frombuffer(b"".join(distinct), np.int32)
         which = coded.indices.to_numpy()
         ends = np.concatenate(([0], np.cumsum(sizes[which])))
         shift = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
         own = ids[np.repeat(shift, sizes[which]) + np.arange(ends[-1])]
-        return pa.ListArray.from_arrays(pa.array(ends[chunks.offsets.to_numpy()], pa.int32()), pa.array(own))
+        return pa.ListArray.from_arrays(pa.array(ends[firsts], pa.int32()), pa.array(own))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The labels of each list's ids joined by spaces; empty for a null."""
@@ -151,34 +176,35 @@ class TextEncoder:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, labels), " ")
 
 
-_encoders: dict[str, TextEncoder] = {}
+_encoders: dict[tuple[str, bool], TextEncoder] = {}
 
 
-def _encoder(spec: str) -> TextEncoder:
+def encoder(spec: str, library_merges: bool = False) -> TextEncoder:
     """One encoder per tokenizer in each worker, so what it has learned serves later tasks."""
-    if spec not in _encoders:
-        _encoders[spec] = TextEncoder(spec)
-    return _encoders[spec]
+    if (spec, library_merges) not in _encoders:
+        _encoders[spec, library_merges] = TextEncoder(spec, library_merges)
+    return _encoders[spec, library_merges]
 
 
-class BpeCodec:
-    """Column functions ``encode`` and ``decode`` for a tokenizer file with end-of-word marks.
+def tokenizer_spec(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """The tokenizer file that the driver reads, by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return spark.sparkContext.broadcast(f.read())
 
-    The driver reads the file, by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR, and
-    sends it to the executors.
-    """
+
+class BpeCodec:
+    """Column functions ``encode`` and ``decode`` for a tokenizer file with end-of-word marks."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-            spec = spark.sparkContext.broadcast(f.read())
+        spec = tokenizer_spec(spark, path)
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            return _encoder(spec.value).encode(texts)
+            return encoder(spec.value).encode(texts)
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            return _encoder(spec.value).decode(ids)
+            return encoder(spec.value).decode(ids)
 
         self.encode, self.decode = encode, decode
 
