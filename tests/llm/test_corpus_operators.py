@@ -137,6 +137,10 @@ def test_personal_spans():
     assert personal_data.find_spans("account GB83 WEST 1234 5698 7654 32") == []
     assert [k for k, *_ in personal_data.find_spans("phone 030 1234 5678")] == ["local_phone"]
     assert personal_data.find_spans("part 030 1234 5678") == []
+    for after in (" USA", " FOR RENT", ""):
+        assert [x[:3] for x in personal_data.find_spans("account AT611904300234573201" + after)] == [("iban", 8, 28)]
+    assert personal_data.find_spans("0" * 5_000 + ".1.1.1")[0][:3] == ("ip", 0, 5_006)
+    assert personal_data.find_spans("0" * 5_000 + "256.1.1.1") == []
     assert personal_data.find_spans("@" * 50_000 + "a" * 50_000 + "1" * 50_000) == []
 
 
@@ -150,6 +154,17 @@ def test_url_rules(spark):
     assert got == dict(enumerate(urls.values()))
 
 
+def test_url_rules_in_several_cascades(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "MAX_KEYS", 20)
+    rules = {f"h{i}.org/": ("allow", "block")[i % 2] for i in range(60)} | {f"h{i}.org/a/": ("block", "allow")[i % 2] for i in range(0, 60, 3)}
+    pages = spark.createDataFrame([(i, f"http://x.h{i % 80}.org/{'ab'[i % 2]}/") for i in range(400)], "page_id long, url string")
+    listed = spark.createDataFrame(list(rules.items()), "rule string, verdict string")
+    for r in url_rules.judge_urls(pages, listed).collect():
+        rule = next((k for k in (r.host[2:] + r.path, r.host[2:] + "/") if k in rules), None)
+        assert (r.rule, r.verdict) == (rule, rules.get(rule, "allow"))
+    assert {(r.rule, r.verdict) for r in url_rules.judge_urls(pages, listed.where("false"), "block").collect()} == {(None, "block")}
+
+
 def test_cascade_is_exact_for_its_universe(spark):
     import numpy as np
     from pyspark.sql import functions as F

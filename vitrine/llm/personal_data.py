@@ -29,6 +29,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{2,4}\)?[ .-][0-9]{3,5}[ .-][0-9]{3,5}(?![0-9])")
 
+#: The shortest account numbers have this many characters.
+MIN_IBAN = 15
+
 #: Words within CONTEXT characters of a span that make its kind likelier.
 CONTEXT = 40
 HINTS = {
@@ -73,14 +76,24 @@ def _emails(text: str):
         at = text.find("@", free)
 
 
+def _ibans(text: str):
+    """Account numbers; where the words after one look like its last groups, it ends before them."""
+    for m in _IBAN.finditer(text):
+        number = m[0]
+        while number and not mod97(number.replace(" ", "")):
+            number = number.rpartition(" ")[0]
+        if len(number) >= MIN_IBAN:
+            yield m.start(), m.start() + len(number)
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) by start, then kind; positions count code points, end exclusive."""
     found = [("email", *span) for span in _emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in m[0].split(".")))]
     found += [("card", *m.span()) for m in _CARD.finditer(text) if 12 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     taken = sorted((start, end) for _, start, end in found)
-    more = [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    more = [("iban", *span) for span in _ibans(text)]
     more += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
     scored = [(kind, start, end, _score(text, kind, start, end)) for kind, start, end in found]
     for kind, start, end in sorted(more, key=lambda x: x[1]):

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import staged
 
-#: Filters go to every executor. Larger lists are refused: split them by host.
-MAX_BYTES = 64 << 20
+#: Filters go to every executor and take 8 bytes per listed key at most, 64 MB in all. Longer lists are
+#: split by hash into several cascades, which are asked one after the other.
+MAX_KEYS = 8 << 20
 _ASCII = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -67,7 +68,7 @@ class Cascade:
         keys = staged(universe.select("key").where("key IS NOT NULL").distinct().join(marks, "key", "left").select(
             _hashes("key").alias("h"), F.coalesce("inside", F.lit(False)).alias("inside")).select("h.*", "inside"), "cascade-keys")
         levels: list[tuple[np.ndarray, int]] = []
-        inside, spent = True, 0
+        inside = True
         while True:
             passing = keys if not levels else keys.where(_passes(keys, levels))
             counts = dict(passing.groupBy("inside").count().collect())
@@ -77,9 +78,6 @@ class Cascade:
             rate = min(0.5, mine / (1.5 * others)) if others and not levels else 0.5
             n_hashes = max(1, round(-np.log2(rate)))
             n_bits = 64 * max(1, int(np.ceil(1.45 * mine * n_hashes / 64)))
-            spent += n_bits // 8
-            if spent > MAX_BYTES:
-                raise ValueError(f"the list needs filters of over {MAX_BYTES} bytes; split it by host")
             levels.append((_filter(passing.where(F.col("inside") == inside), len(levels), n_hashes, n_bits), n_hashes))
             inside = not inside
 
@@ -129,17 +127,37 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     ``rules`` has rule (host and folder, ending in a slash) and verdict (``allow`` or ``block``); a
     rule may stand there once. The longest rule that fits decides, and ``default`` where none does.
-    Null urls and those without ``://`` have an empty host and path, which no rule fits.
+    Null urls and those without ``://`` have an empty host and path, which no rule fits. Without any
+    rule all urls get ``default``.
     """
     depth = rules.select(
+        F.count(F.lit(1)).alias("n"),
         F.max(F.size(F.split(F.substring_index("rule", "/", 1), r"\.", -1))).alias("labels"),
         F.max(F.size(F.split("rule", "/", -1)) - 1).alias("folders")).first()
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    keyed = parts.withColumn("keys", _rule_keys(F.col("host"), F.col("path"), depth.labels or 0, depth.folders or 0))
-    universe = keyed.select(F.explode("keys").alias("key")).distinct()
-    listed = {v: rules.where(F.col("verdict") == v).select(F.col("rule").alias("key")) for v in ("allow", "block")}
-    cascades = pages.sparkSession.sparkContext.broadcast({v: Cascade.build(keys, universe) for v, keys in listed.items()})
+    judged = parts.withColumn("keys", _rule_keys(F.col("host"), F.col("path"), depth.labels or 1, depth.folders or 1))
+    universe = judged.select(F.explode("keys").alias("key")).distinct()
+    cascades = 1 + depth.n // MAX_KEYS
+    if cascades > 1:
+        universe = staged(universe, "url-keys")
+    judged = judged.withColumn("found", F.lit(None).cast("struct<at: int, verdict: string>"))
+    for number in range(cascades):
+        own = lambda keys: keys.where(F.pmod(F.xxhash64("key"), F.lit(cascades)) == number)
+        listed = {v: own(rules.where(F.col("verdict") == v).select(F.col("rule").alias("key"))) for v in ("allow", "block")}
+        now = _first_listed({v: Cascade.build(keys, own(universe)) for v, keys in listed.items()}, cascades, number, pages.sparkSession)
+        judged = judged.withColumn("now", now(F.transform("keys", _hashes)))
+        sooner = F.col("now.at").isNotNull() & (F.col("found.at").isNull() | (F.col("now.at") < F.col("found.at")))
+        judged = judged.withColumn("found", F.when(sooner, F.col("now")).otherwise(F.col("found"))).drop("now")
+        if cascades > 1:
+            judged = staged(judged, "judged-urls")
+    return judged.select("page_id", "host", "path", F.get("keys", F.col("found.at")).alias("rule"),
+                         F.coalesce("found.verdict", F.lit(default)).alias("verdict"))
+
+
+def _first_listed(cascades: dict[str, Cascade], n: int, number: int, spark: SparkSession):
+    """Function of a url's key hashes: place and verdict of the first listed key, of those that fall to cascade ``number`` of ``n``."""
+    sent = spark.sparkContext.broadcast(cascades)
 
     @F.pandas_udf("struct<at: int, verdict: string>")
     def first_listed(hashes: pd.Series) -> pd.DataFrame:
@@ -148,13 +166,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         a, b = (np.array([h[k] for h in flat], np.int64) for k in ("a", "b"))
         at = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         out = pd.DataFrame({"at": pd.array([None] * len(sizes), "Int32"), "verdict": None})
-        hits = [pd.DataFrame({"row": row[m], "at": at[m], "verdict": v}) for v, c in cascades.value.items() if (m := c.contains(a, b)).any()]
+        hits = [pd.DataFrame({"row": row[m], "at": at[m], "verdict": v}) for v, c in sent.value.items() if (m := c.contains(a, b) & (a % n == number)).any()]
         if hits:
             best = pd.concat(hits).sort_values(["row", "at"]).drop_duplicates("row").set_index("row")
             out.loc[best.index, "at"] = best["at"].astype("Int32")
             out.loc[best.index, "verdict"] = best["verdict"]
         return out
 
-    found = keyed.withColumn("found", first_listed(F.transform("keys", _hashes)))
-    return found.select("page_id", "host", "path", F.get("keys", F.col("found.at")).alias("rule"),
-                        F.coalesce("found.verdict", F.lit(default)).alias("verdict"))
+    return first_listed
