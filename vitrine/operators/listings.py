@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import normalize_name
@@ -58,3 +58,24 @@ def distinct_key_tuples(listings: DataFrame) -> DataFrame:
     """Distinct (seller_id, item_id, listing_type, category_id) with no null member, for fee requests."""
     cols = ["seller_id", "item_id", "listing_type", "category_id"]
     return listings.select(*cols).dropna().distinct()
+
+
+def listing_history(listings: DataFrame) -> DataFrame:
+    """Periods in which a listing's price, status and title stayed the same.
+
+    One snapshot counts per listing and day: the last loaded, then the one with the smallest price, status
+    and title. Equal means equal values: null equals null and NaN equals NaN. Days without a snapshot don't
+    end a period. All steps use one partitioning by listing, whose rows are bounded by the days in the table.
+    """
+    listing, shown = ["seller_id", "item_id", "variation_id"], ["price", "status", "item_name"]
+    newest = F.coalesce(-F.unix_micros("process_time"), F.lit(2**63 - 1))
+    daily = listings.repartition(*listing).groupBy(*listing, "correspondent_date").agg(F.min(F.struct(newest.alias("newest"), *shown)).alias("s"))
+    by_day = Window.partitionBy(*listing).orderBy("correspondent_date")
+    values = F.struct(*[F.col(f"s.{c}").alias(c) for c in shown])
+    marked = daily.select(*listing, "correspondent_date", values.alias("s")).withColumn("before", F.lag("s").over(by_day))
+    changed = (~F.col("s").eqNullSafe(F.col("before"))).cast("int")
+    numbered = marked.withColumn("period", F.sum(changed).over(by_day))
+    periods = numbered.groupBy(*listing, "period").agg(
+        F.min("correspondent_date").alias("valid_from"), F.count(F.lit(1)).alias("days_seen"), F.first("s").alias("s"))
+    following = F.lead("valid_from").over(Window.partitionBy(*listing).orderBy("valid_from"))
+    return periods.select(*listing, "valid_from", F.date_sub(following, 1).alias("valid_to"), "s.item_name", "s.price", "s.status", "days_seen")

@@ -15,23 +15,28 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.timecols import date_lit
 
+from vitrine.operators import buyers as B
 from vitrine.operators import competitors as C
+from vitrine.operators import forecast as FC
 from vitrine.operators import grouping as G
 from vitrine.operators import insights as I
 from vitrine.operators import landed_tables as L
 from vitrine.operators import ledger as LG
 from vitrine.operators import listings as LS
 from vitrine.operators import orders as O
+from vitrine.operators import promotions as P
 from vitrine.operators import uploads as U
 from vitrine.operators import worklists as W
 from vitrine.plans.incremental import kept_ledger, load_table, replace_ledger
+from vitrine.plans.search_cache import answered_searches, split_searches
 from vitrine.session import checkpoint_dir, scratch_path
 from vitrine.sources import landed as LD
-from vitrine.sources.sinks import read_slices, replace_slices
+from vitrine.sources.sinks import append, overwrite, read_slices, replace_slices, staged, table_exists, write_landed_batches
 from vitrine.sources.tables import Tables
 
 LISTING_DAY = "2024-12-31"
 SALES_DAY = "2025-01-01"
+FORECAST_DAY = "2024-12-11"
 RUN_TS = "2025-01-01T00:00:00+00:00"
 
 
@@ -112,9 +117,15 @@ def order_facts(spark, base_dir, run_ts=RUN_TS, out_root=None):
     return _load("orders", spark, base_dir, run_ts, out_root)
 
 
-def refresh_competitor_profiles(spark, base_dir, run_ts=RUN_TS):
-    t = _t(spark, base_dir)
-    return L.new_competitor_profiles(t.landed_pages, t.competitor_profiles, run_ts)
+def refresh_competitor_profiles(spark, base_dir, run_ts=RUN_TS, out_root=None):
+    """Append profiles of unknown sellers to the kept dimension; return all that it has beyond the given one."""
+    t, path = _t(spark, base_dir), os.path.join(_root(spark, out_root), "competitor_profiles")
+    if not table_exists(spark, path):
+        overwrite(t.competitor_profiles, path)
+    kept = spark.read.schema(t.competitor_profiles.schema).parquet(path)
+    append(staged(L.new_competitor_profiles(t.landed_pages, kept, run_ts), "profiles"), path)
+    kept = spark.read.schema(t.competitor_profiles.schema).parquet(path)
+    return kept.join(t.competitor_profiles.select("competitor_seller_id"), "competitor_seller_id", "left_anti")
 
 
 def visit_sources(spark, base_dir):
@@ -142,8 +153,12 @@ def scan_latest_file_per_day(spark, base_dir):
     return W.scan_latest_file_per_day(_t(spark, base_dir).landed_pages)
 
 
-def land_batches(spark, base_dir):
-    return LD.number_batches(_t(spark, base_dir).landed_pages)
+def land_batches(spark, base_dir, out_root=None):
+    """Write the landed responses anew in files of at most 500; each written day folder is replaced."""
+    root = _root(spark, out_root)
+    batches = staged(LD.number_batches(_t(spark, base_dir).landed_pages), "batches")
+    write_landed_batches(batches, os.path.join(root, "landed"))
+    return batches
 
 
 def item_ids_from_pages(spark, base_dir):
@@ -257,9 +272,23 @@ def visit_conversion(spark, base_dir, run_ts=RUN_TS):
     return O.visit_conversion(visits, t.order_history)
 
 
+def sales_forecast(spark, base_dir, as_of=FORECAST_DAY, out_root=None):
+    forecast = FC.sales_forecast(_t(spark, base_dir).order_history, as_of)
+    return replace_day(forecast, "sales_forecast", "prediction_date", as_of, out_root)
+
+
+def buyer_cohorts(spark, base_dir, as_of=LISTING_DAY):
+    return B.buyer_cohorts(_t(spark, base_dir).order_history, as_of)
+
+
 # ---------------------------------------------------------------- loaded-table insights
 
 
+def promotion_uplift(spark, base_dir, as_of=LISTING_DAY):
+    t = _t(spark, base_dir)
+    return P.promotion_uplift(L.promotions(t.landed_pages, t.seller_accounts).rows, t.order_history, as_of)
+
+
 def item_net_price(spark, base_dir, as_of=LISTING_DAY):
     t = _t(spark, base_dir)
     prices = L.channel_prices(t.landed_pages, t.seller_accounts).rows
@@ -318,6 +347,10 @@ def active_listing_totals(spark, base_dir, as_of=LISTING_DAY):
     return LS.active_listing_totals(_t(spark, base_dir).listing_snapshots, as_of)
 
 
+def listing_history(spark, base_dir):
+    return LS.listing_history(_t(spark, base_dir).listing_snapshots)
+
+
 def name_rollup(spark, base_dir, as_of=LISTING_DAY):
     return LS.name_rollup(active_listing_totals(spark, base_dir, as_of))
 
@@ -355,9 +388,13 @@ def offer_prices(spark, base_dir):
     return C.offer_prices(_t(spark, base_dir).search_responses)
 
 
-def search_cache_split(spark, base_dir, as_of=LISTING_DAY, top_n=50):
-    items = top_items_per_seller(spark, base_dir, as_of, top_n)
-    return C.search_cache_split(items, _t(spark, base_dir).search_responses, as_of)
+def _top_items(spark, base_dir, as_of, top_n, excluded_sellers=()):
+    return staged(top_items_per_seller(spark, base_dir, as_of, top_n, excluded_sellers), "top-items")
+
+
+def search_cache_split(spark, base_dir, as_of=LISTING_DAY, top_n=50, out_root=None, search=None):
+    items, root = _top_items(spark, base_dir, as_of, top_n), _root(spark, out_root)
+    return split_searches(items, _t(spark, base_dir).search_responses, as_of, root, search)
 
 
 def rank_offers(spark, base_dir, as_of=LISTING_DAY, top_n=50):
@@ -365,10 +402,22 @@ def rank_offers(spark, base_dir, as_of=LISTING_DAY, top_n=50):
     return C.rank_offers(items, _t(spark, base_dir).search_responses, as_of)
 
 
-def competitor_suggestions(spark, base_dir, as_of=LISTING_DAY, top_n=50, excluded_sellers=(), out_root=None):
-    items = top_items_per_seller(spark, base_dir, as_of, top_n, excluded_sellers)
-    found = C.competitor_suggestions(items, _t(spark, base_dir).search_responses, as_of)
-    return replace_day(found, "suggestions", "correspondent_date", as_of, out_root)
+def offer_ranking_by_model(spark, base_dir, as_of=LISTING_DAY, top_n=50):
+    t, items = _t(spark, base_dir), top_items_per_seller(spark, base_dir, as_of, top_n)
+    return C.offer_ranking_by_model(items, t.search_responses, t.ranking_replies, as_of)
+
+
+def competitor_suggestions(spark, base_dir, as_of=LISTING_DAY, top_n=50, excluded_sellers=(), out_root=None, search=None):
+    items, root = _top_items(spark, base_dir, as_of, top_n, excluded_sellers), _root(spark, out_root)
+    answers = answered_searches(items, _t(spark, base_dir).search_responses, as_of, root, search)
+    return replace_day(C.competitor_suggestions(items, answers, as_of), "suggestions", "correspondent_date", as_of, root)
+
+
+def competitor_price_board(spark, base_dir, as_of=LISTING_DAY):
+    t = _t(spark, base_dir)
+    prices = L.competitor_prices(t.landed_pages, t.seller_accounts).rows
+    details = L.competitor_details(t.landed_pages, t.seller_accounts).rows
+    return C.competitor_price_board(competitor_suggestions(spark, base_dir, as_of), prices, details, t.competitor_profiles, as_of)
 
 
 def competitor_ids_from_links(spark, base_dir, as_of=LISTING_DAY):
@@ -382,11 +431,20 @@ def latest_upload_file(spark, base_dir):
     return U.latest_upload_file(_t(spark, base_dir).upload_lines)
 
 
-def import_seller_upload(spark, base_dir, as_of=LISTING_DAY, run_ts=RUN_TS):
-    t = _t(spark, base_dir)
-    return U.import_seller_upload(t.upload_lines, t.seller_accounts, t.listing_snapshots, as_of, run_ts)
+def import_seller_upload(spark, base_dir, as_of=LISTING_DAY, run_ts=RUN_TS, out_root=None):
+    """Replace the upload rows of each seller with a sheet, then repair their SKUs; return the stored table."""
+    t, root = _t(spark, base_dir), _root(spark, out_root)
+    sheets = U.latest_files(t.upload_lines).join(t.seller_accounts, "store_name", "left").select(*U.SHEET)
+    replace_slices(U.clean_upload(t.upload_lines, t.seller_accounts, run_ts), os.path.join(root, "seller_uploads"), U.SHEET, sheets)
+    return repair_skus(spark, base_dir, as_of, run_ts, root)
 
 
-def repair_skus(spark, base_dir, as_of=LISTING_DAY, run_ts=RUN_TS):
-    t = _t(spark, base_dir)
-    return U.repair_skus(U.clean_upload(t.upload_lines, t.seller_accounts, run_ts), t.listing_snapshots, as_of)
+def repair_skus(spark, base_dir, as_of=LISTING_DAY, run_ts=RUN_TS, out_root=None):
+    """Rewrite the stored upload rows with repaired SKUs; where none are stored, the sheets are imported first."""
+    root = _root(spark, out_root)
+    path = os.path.join(root, "seller_uploads")
+    if not table_exists(spark, path):
+        return import_seller_upload(spark, base_dir, as_of, run_ts, root)
+    stored = read_slices(spark, path)
+    replace_slices(U.repair_skus(stored, _t(spark, base_dir).listing_snapshots, as_of), path, U.SHEET)
+    return read_slices(spark, path).select(*U.UPLOAD_COLUMNS)

@@ -149,12 +149,12 @@ def conform_external_orders(export: DataFrame, import_day, run_ts=RUN_TS) -> Dat
 
 
 def import_external_orders_job(export: DataFrame, target: str, import_day, run_ts=RUN_TS) -> DataFrame:
-    """Create the table if absent, replace the import day's slice with the conformed rows."""
+    """Create the table if absent, replace the import day's slice with the conformed rows; return the stored slice."""
     rows = conform_external_orders(export, import_day, run_ts)
     slices = export.sparkSession.createDataFrame([(import_day,)], "import_date string").select(
         F.col("import_date").cast("date").alias("import_date"))
     replace_slices(rows, target, ["import_date"], slices)
-    return rows
+    return read_slices(export.sparkSession, target).where(F.col("import_date") == F.lit(import_day).cast("date")).select(rows.columns)
 
 
 # ---------------------------------------------------------------------------------------------

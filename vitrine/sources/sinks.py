@@ -23,6 +23,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.session import scratch_path
+
 MARKER = "_slice_marker"
 
 
@@ -114,6 +116,13 @@ def append(rows: DataFrame, path: str, partition_cols: list[str] | None = None)
     writer.parquet(path)
 
 
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new scratch table and read back, so later steps don't work them out again."""
+    path = scratch_path(rows.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def overwrite(rows: DataFrame, path: str) -> None:
     """Write a whole table (for example a new ledger version) to a fresh path."""
     rows.write.mode("overwrite").parquet(path)

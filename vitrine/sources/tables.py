@@ -13,6 +13,7 @@ PROJECT_TABLES = (
     "listing_snapshots",
     "landed_pages",
     "search_responses",
+    "ranking_replies",
     "upload_lines",
     "ingest_ledger",
 )
