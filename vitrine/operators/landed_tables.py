@@ -612,12 +612,48 @@ def new_competitor_profiles(landed: DataFrame, profiles: DataFrame, run_ts=None)
 # order pages
 
 
-ORDER_FACTS_SCHEMA = [
-    ("order_id", "bigint"), ("pack_id", "bigint"), ("date_created", "timestamp"), ("seller_id", "bigint"),
-    ("buyer_id", "bigint"), ("item_id", "string"), ("item_variation_id", "bigint"), ("item_title", "string"),
-    ("seller_sku", "string"), ("context_channel", "string"), ("quantity", "bigint"), ("unit_price", "double"),
-    ("total_amount", "double"), ("payment_status", "string"), ("status", "string"), ("process_time", "timestamp"),
+# Columns of the order table and where a landed order holds them. Payment columns come from the first payment, item columns from the first line.
+ORDER_FIELDS = [
+    ("order_id", "bigint", "payments[0].order_id"), ("pack_id", "bigint", "pack_id"), ("date_created", "timestamp", "date_created"),
+    ("seller_id", "bigint", "seller.id"), ("buyer_id", "bigint", "buyer.id"), ("item_id", "string", "order_items[0].item.id"),
+    ("item_variation_id", "bigint", "order_items[0].item.variation_id"), ("item_title", "string", "order_items[0].item.title"),
+    ("seller_sku", "string", "order_items[0].item.seller_sku"), ("context_channel", "string", "context.channel"),
+    ("quantity", "bigint", "order_items[0].quantity"), ("unit_price", "double", "order_items[0].unit_price"),
+    ("total_amount", "double", "total_amount"), ("payment_status", "string", "payments[0].status"), ("status", "string", "status"),
+    # the order
+    ("date_closed", "timestamp", "date_closed"), ("expiration_date", "timestamp", "expiration_date"),
+    ("date_last_updated", "timestamp", "date_last_updated"), ("last_updated", "timestamp", "last_updated"), ("comment", "string", "comment"),
+    ("status_detail", "string", "status_detail"), ("fulfilled", "boolean", "fulfilled"), ("paid_amount", "double", "paid_amount"),
+    ("coupon_id", "string", "coupon.id"), ("coupon_amount", "double", "coupon.amount"), ("shipping_id", "bigint", "shipping.id"),
+    ("shipping_cost", "double", "shipping_cost"), ("pickup_id", "string", "pickup_id"), ("context_application", "string", "context.application"),
+    ("context_product_id", "string", "context.product_id"), ("context_site", "string", "context.site"),
+    # the first payment
+    ("payment_id", "bigint", "payments[0].id"), ("payer_id", "bigint", "payments[0].payer_id"), ("collector_id", "bigint", "payments[0].collector.id"),
+    ("reason", "string", "payments[0].reason"), ("status_code", "string", "payments[0].status_code"),
+    ("operation_type", "string", "payments[0].operation_type"), ("total_paid_amount", "double", "payments[0].total_paid_amount"),
+    ("transaction_amount", "double", "payments[0].transaction_amount"),
+    ("transaction_amount_refunded", "double", "payments[0].transaction_amount_refunded"), ("taxes_amount", "double", "payments[0].taxes_amount"),
+    ("overpaid_amount", "double", "payments[0].overpaid_amount"), ("installments", "bigint", "payments[0].installments"),
+    ("installment_amount", "double", "payments[0].installment_amount"), ("date_approved", "timestamp", "payments[0].date_approved"),
+    ("date_last_modified", "timestamp", "payments[0].date_last_modified"), ("authorization_code", "string", "payments[0].authorization_code"),
+    ("activation_uri", "string", "payments[0].activation_uri"), ("card_id", "bigint", "payments[0].card_id"), ("issuer_id", "string", "payments[0].issuer_id"),
+    ("payment_method_id", "string", "payments[0].payment_method_id"), ("payment_type", "string", "payments[0].payment_type"),
+    ("deferred_period", "string", "payments[0].deferred_period"),
+    ("atm_transfer_reference_transaction_id", "string", "payments[0].atm_transfer_reference.transaction_id"),
+    ("atm_transfer_reference_company_id", "string", "payments[0].atm_transfer_reference.company_id"),
+    ("site_id", "string", "payments[0].site_id"), ("currency_id", "string", "payments[0].currency_id"),
+    # the first line
+    ("item_category_id", "string", "order_items[0].item.category_id"), ("seller_custom_field", "string", "order_items[0].item.seller_custom_field"),
+    ("global_price", "double", "order_items[0].item.global_price"), ("net_weight", "double", "order_items[0].item.net_weight"),
+    ("warranty", "string", "order_items[0].item.warranty"), ("condition", "string", "order_items[0].item.condition"),
+    ("full_unit_price", "double", "order_items[0].full_unit_price"), ("manufacturing_days", "bigint", "order_items[0].manufacturing_days"),
+    ("requested_quantity_measure", "string", "order_items[0].requested_quantity.measure"),
+    ("requested_quantity_value", "double", "order_items[0].requested_quantity.value"), ("sale_fee", "double", "order_items[0].sale_fee"),
+    ("listing_type_id", "string", "order_items[0].listing_type_id"), ("base_exchange_rate", "double", "order_items[0].base_exchange_rate"),
+    ("base_currency_id", "string", "order_items[0].base_currency_id"), ("bundle", "string", "order_items[0].bundle"),
+    ("element_id", "string", "order_items[0].element_id"),
 ]
+ORDER_FACTS_SCHEMA = [(name, type_) for name, type_, _ in ORDER_FIELDS] + [("process_time", "timestamp")]
 
 
 def _api_instant(col: Column) -> Column:
@@ -626,6 +662,12 @@ def _api_instant(col: Column) -> Column:
                       F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
 
 
+def _order_field(name: str, type_: str, path: str) -> Column:
+    if type_ == "timestamp":
+        return _api_instant(J.get("e", f"$.{path}", "string")).alias(name)
+    return J.get("e", f"$.{path}", type_).alias(name)
+
+
 def order_facts(landed: DataFrame, sellers: DataFrame, run_ts=None) -> Loaded:
     """One row per order of the landed order pages, from its first payment and first line.
 
@@ -640,21 +682,7 @@ def order_facts(landed: DataFrame, sellers: DataFrame, run_ts=None) -> Loaded:
     fields = entries.select(
         "store_name", "dataset", "landing_day", "file_name", "position", "entry", "correspondent_date",
         F.to_json("e").alias("element"), F.col("seller_id").alias("landing_seller_id"),
-        J.get("e", "$.payments[0].order_id", "bigint").alias("order_id"),
-        J.get("e", "$.pack_id", "bigint").alias("pack_id"),
-        _api_instant(J.get("e", "$.date_created", "string")).alias("date_created"),
-        J.get("e", "$.seller.id", "bigint").alias("seller_id"),
-        J.get("e", "$.buyer.id", "bigint").alias("buyer_id"),
-        J.get("e", "$.order_items[0].item.id", "string").alias("item_id"),
-        J.get("e", "$.order_items[0].item.variation_id", "bigint").alias("item_variation_id"),
-        J.get("e", "$.order_items[0].item.title", "string").alias("item_title"),
-        J.get("e", "$.order_items[0].item.seller_sku", "string").alias("seller_sku"),
-        J.get("e", "$.context.channel", "string").alias("context_channel"),
-        J.get("e", "$.order_items[0].quantity", "bigint").alias("quantity"),
-        J.get("e", "$.order_items[0].unit_price", "double").alias("unit_price"),
-        J.get("e", "$.total_amount", "double").alias("total_amount"),
-        J.get("e", "$.payments[0].status", "string").alias("payment_status"),
-        J.get("e", "$.status", "string").alias("status"),
+        *[_order_field(*field) for field in ORDER_FIELDS],
     )
     good_orders, order_rejects = split(fields, F.when(F.col("order_id").isNull(), F.lit("missing_payment")))
     payload = [n for n, _ in ORDER_FACTS_SCHEMA if n not in ("seller_id", "order_id", "process_time")]

@@ -19,18 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from vitrine.functions.timecols import instant_lit
+from vitrine.functions.timecols import date_lit, instant_lit
 from vitrine.operators import competitors as C
 from vitrine.operators import grouping as G
 from vitrine.operators import landed_tables as L
 from vitrine.operators import ledger as LG
 from vitrine.operators import orders as O
-from vitrine.operators import uploads as U
 from vitrine.operators import worklists as W
 from vitrine.plans import jobs
-from vitrine.plans.incremental import TABLE_LOADS, load_pending
+from vitrine.plans.incremental import TABLE_LOADS, kept_ledger, load_pending, replace_ledger
+from vitrine.plans.search_cache import answered_searches, split_searches
 from vitrine.session import checkpoint_dir, scratch_path
-from vitrine.sources.sinks import overwrite, read_slices, replace_slices
+from vitrine.sources.sinks import overwrite, read_slices, replace_slices, staged, table_exists
 from vitrine.sources.tables import Tables
 
 LOCAL_SERVING_URL = "jdbc:derby:memory:vitrine_serving;create=true"
@@ -181,13 +181,22 @@ def daily_refresh(spark: SparkSession, base_dir: str, out_root: str | None = Non
         overwrite(frame, path)
         return spark.read.schema(frame.schema).parquet(path)
 
-    ledger = LG.register_landed_day(t.ingest_ledger, t.landed_pages, t.seller_accounts, as_of, run_ts)
+    known = kept_ledger(t.ingest_ledger, out)
+    if table_exists(spark, os.path.join(out, "ingest_ledger")):
+        arrived = LG.rebuild_ledger(t.landed_pages.where(F.col("landing_day") == date_lit(as_of)), t.seller_accounts)
+        ledger = known.unionByName(arrived.join(known, LG.SLICE_KEY, "left_anti").select(*LG.LEDGER_COLUMNS))
+    else:
+        ledger = LG.register_landed_day(known, t.landed_pages, t.seller_accounts, as_of, run_ts)
     ledger = LG.seed_backfill(ledger, t.seller_accounts, sales_as_of).checkpoint()
+    pending = dict(LG.pending_slices(ledger).groupBy("table_name").count().collect())
     for table in TABLE_LOADS:
-        rows, ledger = load_pending(t.landed_pages, t.seller_accounts, ledger, table, out, run_ts)
-        ledger = ledger.checkpoint()
-        note("load", table, read_slices(spark, os.path.join(out, table)))
-    note("ledger", "ingest_ledger", write_whole(ledger, "ledger"))
+        report.append(("pending", table, pending.get(table, 0)))
+        if pending.get(table):
+            _, ledger = load_pending(t.landed_pages, t.seller_accounts, ledger, table, out, run_ts)
+            ledger = ledger.checkpoint()
+        if table_exists(spark, os.path.join(out, table)):
+            note("load", table, read_slices(spark, os.path.join(out, table)))
+    note("ledger", "ingest_ledger", replace_ledger(ledger, out))
 
     worklists = {
         "item_ids": W.item_ids_from_pages(t.landed_pages, t.seller_accounts),
@@ -207,21 +216,16 @@ def daily_refresh(spark: SparkSession, base_dir: str, out_root: str | None = Non
     grouping = jobs.product_grouping(spark, base_dir, as_of, out)
     note("grouping", "group_items", grouping)
 
-    top = G.top_items_per_seller(grouping)
-    cache = C.search_cache_split(top, t.search_responses, as_of)
-    write_whole(cache.where(~F.col("hit")), "search_misses")
-    suggestions = jobs.replace_day(C.competitor_suggestions(top, t.search_responses, as_of), "suggestions",
-                                    "correspondent_date", as_of, out)
+    top = staged(G.top_items_per_seller(grouping), "top-items")
+    split = split_searches(top, t.search_responses, as_of, out)
+    note("competitors", "search_misses", write_whole(split.where(~F.col("hit")), "search_misses"))
+    answers = answered_searches(top, t.search_responses, as_of, out)
+    suggestions = jobs.replace_day(C.competitor_suggestions(top, answers, as_of), "suggestions", "correspondent_date", as_of, out)
     note("competitors", "suggestions", suggestions)
     note("worklist", "competitor_ids", write_whole(C.competitor_ids_from_links(suggestions), "worklists",
                                                    "competitor_ids"))
-    profiles = L.new_competitor_profiles(t.landed_pages, t.competitor_profiles, run_ts)
-    merged = write_whole(t.competitor_profiles.unionByName(profiles), "competitor_profiles")
-    note("competitors", "new_competitor_profiles", merged.join(t.competitor_profiles.select("competitor_seller_id"),
-                                                               "competitor_seller_id", "left_anti"))
-
-    uploads = U.import_seller_upload(t.upload_lines, t.seller_accounts, t.listing_snapshots, as_of, run_ts)
-    note("uploads", "sku_costs", write_whole(uploads, "uploads"))
+    note("competitors", "new_competitor_profiles", jobs.refresh_competitor_profiles(spark, base_dir, run_ts, out))
+    note("uploads", "sku_costs", jobs.import_seller_upload(spark, base_dir, as_of, run_ts, out))
 
     serving = {
         "competitor": suggestions,
