@@ -15,7 +15,7 @@ from vitrine.plans import jobs
 from vitrine.plans.incremental import load_pending
 from vitrine.sources import landed as LD
 from vitrine.sources.sinks import read_slices, write_landed_batches
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import Tables, read_table
 
 DAY = dt.date(2024, 12, 30)
 SELLERS = [(1, "loja a"), (2, "lojab")]
@@ -138,3 +138,34 @@ def test_incremental_load_replaces_and_marks(spark, sf_dir):
     assert after.where((F.col("seller_id") == r.seller_id) & (F.col("correspondent_date") == r.process_date)).count() == 0
     kept = want.where(~((F.col("seller_id") == r.seller_id) & (F.col("correspondent_date") == r.process_date)))
     assert after.count() == kept.count()
+
+
+def test_order_columns_hold_what_the_pages_say(spark, tables_dir):
+    import json
+    from datetime import datetime
+
+    t = Tables(spark, tables_dir)
+    stores = {r.store_name: r.seller_id for r in t.seller_accounts.collect()}
+    want = {}
+    for r in sorted(t.landed_pages.where("dataset = 'orders'").collect(), key=lambda r: (r.file_name, r.position)):
+        page = json.loads(r.element)
+        if r.store_name not in stores or not isinstance(page, dict) or "results" not in page:
+            continue
+        for order in page["results"] or []:
+            if order.get("payments") and order["payments"][0].get("order_id") is not None:
+                want[r.landing_day, stores[r.store_name], order["seller"]["id"], order["payments"][0]["order_id"]] = order
+    rows = L.order_facts(t.landed_pages, t.seller_accounts).rows.collect()
+    assert len(rows) == len(want) > 0
+
+    def value(order, path, type_):
+        for key in path.replace("[0]", ".0").split("."):
+            order = (order[0] if order else None) if key == "0" else (order or {}).get(key)
+        if order is None or type_ != "timestamp":
+            return order
+        return datetime.fromisoformat(order).timestamp()
+
+    for r in rows:
+        order = want[r.correspondent_date, r.landing_seller_id, r.seller_id, r.order_id]
+        for name, type_, path in L.ORDER_FIELDS:
+            got = r[name].timestamp() if type_ == "timestamp" and r[name] else r[name]
+            assert got == value(order, path, type_), (name, order)

@@ -682,9 +682,11 @@ def order_facts(landed: DataFrame, sellers: DataFrame, run_ts=None) -> Loaded:
     fields = entries.select(
         "store_name", "dataset", "landing_day", "file_name", "position", "entry", "correspondent_date",
         F.to_json("e").alias("element"), F.col("seller_id").alias("landing_seller_id"),
-        *[_order_field(*field) for field in ORDER_FIELDS],
+        J.get("e", "$.seller.id", "bigint").alias("seller_id"),
+        F.struct(*[_order_field(*field) for field in ORDER_FIELDS]).alias("order"),
     )
-    good_orders, order_rejects = split(fields, F.when(F.col("order_id").isNull(), F.lit("missing_payment")))
+    good_orders, order_rejects = split(fields, F.when(F.col("order.order_id").isNull(), F.lit("missing_payment")))
+    good_orders = good_orders.select("correspondent_date", "landing_seller_id", "file_name", "position", "entry", "order.*")
     payload = [n for n, _ in ORDER_FACTS_SCHEMA if n not in ("seller_id", "order_id", "process_time")]
     kept = keep_greatest(good_orders, ["correspondent_date", "landing_seller_id", "seller_id", "order_id"],
                          ["file_name", "position", "entry"], payload)
