@@ -6,7 +6,9 @@ among the short grams inside it, so equal windows pick equal seeds, and neighbou
 share theirs: such a run of windows is one row. Rows are joined on seeds that occur more than once.
 Each is then extended to its whole run; runs that are equal from end to end are settled at once,
 whatever number of copies there is, and only the first of each kind is compared window by window
-with the other runs around its seed. Repeats that touch or overlap are one removed span.
+with the other runs around its seed. Each task settles the windows that repeat among its own texts, so
+a passage that stands everywhere sends few rows to the task that compares it across the corpus. Repeats
+that touch or overlap are one removed span.
 """
 
 from __future__ import annotations
@@ -17,13 +19,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import staged
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+#: A second hash confirms that windows are equal.
+_CHECK_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 #: A run has at most as many windows as fit around its seed: room for 128 beside its place.
 _RUN_BITS = 7
@@ -42,14 +45,15 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
 class Hashes:
     """Hashes of any stretch of a sequence of 64-bit units, from running sums."""
 
-    def __init__(self, units: np.ndarray):
+    def __init__(self, units: np.ndarray, base: np.uint64 = _BASE):
         self.n = len(units)
+        self.inverse = np.uint64(pow(int(base), -1, 1 << 64))
         self.sums = np.zeros(self.n + 1, np.uint64)
-        np.cumsum(units * _power(_BASE, self.n), out=self.sums[1:])
+        np.cumsum(units * _power(base, self.n), out=self.sums[1:])
 
     def of(self, start, end) -> np.ndarray:
         """Hashes of units start to end (exclusive), arrays or a slice's bounds."""
-        raw = (self.sums[end] - self.sums[start]) * _power(_INVERSE, self.n + 1)[start]
+        raw = (self.sums[end] - self.sums[start]) * _power(self.inverse, self.n + 1)[start]
         raw = (raw ^ (raw >> np.uint64(32))) * _MIX
         return raw ^ (raw >> np.uint64(29))
 
@@ -97,7 +101,7 @@ class Passages:
 
 
 WORDS = Passages(word_units, 20, 5, lambda text, gone: b" ".join(_without(text.encode().split(), gone)))
-BYTES = Passages(byte_units, 100, 32, lambda text, gone: np.frombuffer(text.encode(), np.uint8)[~gone].tobytes())
+BYTES = Passages(byte_units, 100, 48, lambda text, gone: np.frombuffer(text.encode(), np.uint8)[~gone].tobytes())
 
 
 def _runs(h: Hashes, p: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,21 +160,46 @@ def _joined(rows: Callable) -> Callable:
     return joined
 
 
+#: Windows that a task compares among themselves before it hands them on.
+_HELD_WINDOWS = 2_000_000
+#: Stands in place of the second hash where a window is known to be a repeat.
+_AGAIN = -1
+
+
+def _settled(doc_id: np.ndarray, window: np.ndarray, check: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """The windows, those that repeat an earlier one among them marked and spread over all partitions."""
+    order = np.lexsort((start, doc_id, window))
+    doc_id, window, check, start = doc_id[order], window[order], check[order], start[order]
+    new = np.concatenate(([True], (window[1:] != window[:-1]) | (check[1:] != check[:-1])))
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    again = (doc_id != doc_id[first]) | (start != start[first])
+    window = np.where(again, window + start * 0x9E3779B1 + doc_id, window)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc_id, window, np.where(again, _AGAIN, check), start)],
+                                      ["doc_id", "window", "check", "start"])
+
+
 def _window_rows(texts: DataFrame, p: Passages) -> DataFrame:
-    """A row per window of the runs listed in ``runs``: its hash and place."""
+    """A row per window of the runs listed in ``runs``: its two hashes and place."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
         for batch in batches:
             for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"]):
                 at = runs.values.to_numpy()
                 n = (at & ((1 << _RUN_BITS) - 1)) + 1
                 start = np.repeat((at >> _RUN_BITS) - np.cumsum(n) + n, n) + np.arange(n.sum())
-                h = Hashes(p.units(text.as_py()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(start), doc_id, np.int64)), pa.array(h.of(start, start + p.window).view(np.int64)), pa.array(start)],
-                    ["doc_id", "window", "start"])
+                units = p.units(text.as_py())
+                window = Hashes(units).of(start, start + p.window).view(np.int64)
+                check = (Hashes(units, _CHECK_BASE).of(start, start + p.window) >> np.uint64(32)).view(np.int64)
+                held.append((np.full(len(start), doc_id, np.int64), window, check, start))
+                n_held += len(start)
+                if n_held > _HELD_WINDOWS:
+                    yield _settled(*map(np.concatenate, zip(*held)))
+                    held, n_held = [], 0
+        if held:
+            yield _settled(*map(np.concatenate, zip(*held)))
 
-    return texts.mapInArrow(_joined(rows), "doc_id long, window long, start long")
+    return texts.mapInArrow(rows, "doc_id long, window long, check long, start long")
 
 
 def repeated_spans(docs: DataFrame, texts: DataFrame, p: Passages) -> DataFrame:
@@ -186,10 +215,11 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, p: Passages) -> DataFrame:
     kinds = firsts.select("seed", "first.*")
     open_runs = kinds.join(recurring(kinds), "seed", "left_semi")
     by_doc = open_runs.groupBy("doc_id").agg(F.collect_list("at").alias("runs"))
-    windows = staged(_window_rows(texts.join(by_doc, "doc_id").select("doc_id", "text", "runs"), p), "repeat-windows")
-    place = F.struct("doc_id", "start")
-    earliest = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = windows.join(earliest, "window").where(place != F.col("first")).select("doc_id", "start", (F.col("start") + p.window).alias("end"))
+    windows = _window_rows(texts.join(by_doc, "doc_id").select("doc_id", "text", "runs"), p)
+    # Equal places are rows that repeat a doc_id: they share a rank and don't remove each other.
+    earlier = F.rank().over(Window.partitionBy("window", "check").orderBy("doc_id", "start"))
+    single = windows.withColumn("rank", earlier).where((F.col("rank") > 1) | (F.col("check") == _AGAIN)).select(
+        "doc_id", "start", (F.col("start") + p.window).alias("end"))
     return whole.unionByName(single)
 
 
@@ -199,7 +229,9 @@ def remove_repeats(docs: DataFrame, p: Passages) -> DataFrame:
     Texts shorter than a window, null and empty ones stay whole. Rows that repeat a doc_id count as
     one document, so they don't remove each other; rows without one take no part and stay whole.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins by doc_id read this one selection, so that texts are moved once.
+    texts = every.where("doc_id IS NOT NULL")
     spans = repeated_spans(docs, texts, p).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,4 +253,5 @@ def remove_repeats(docs: DataFrame, p: Passages) -> DataFrame:
                 [batch["doc_id"], *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                 ["doc_id", "n_units", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, n_units long, n_removed long, n_spans long, kept binary")
+    unnamed = every.where("doc_id IS NULL").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return texts.join(spans, "doc_id", "left").unionByName(unnamed).mapInArrow(cut, "doc_id long, n_units long, n_removed long, n_spans long, kept binary")
