@@ -16,14 +16,26 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+#: Spark's setting to delete a query's shuffle files as soon as it has ended.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def staged(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back.
 
     Cuts the lineage, so a lost executor costs a re-read and expensive columns are computed once.
+    The table replaces the shuffles that made it: ``free_shuffles`` deletes their files at once, rather
+    than when the driver next collects garbage, so that the next step has the disk.
     """
-    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true" if free_shuffles else before)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def n_words(text):

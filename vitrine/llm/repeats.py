@@ -207,9 +207,9 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, p: Passages) -> DataFrame:
     start, more = F.shiftright("at", _RUN_BITS), F.col("at").bitwiseAND(F.lit((1 << _RUN_BITS) - 1))
     recurring = lambda rows: rows.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
     seeds = recurring(_seed_rows(docs, p))
-    found = staged(_seed_rows(docs, p).join(seeds, "seed", "left_semi"), "repeat-runs")
+    found = staged(_seed_rows(docs, p).join(seeds, "seed", "left_semi"), "repeat-runs", free_shuffles=True)
     place = F.struct("doc_id", "at")
-    firsts = staged(found.groupBy("seed", "whole").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "repeat-firsts")
+    firsts = staged(found.groupBy("seed", "whole").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "repeat-firsts", free_shuffles=True)
     copies = found.join(firsts.where("n > 1"), ["seed", "whole"]).where(place != F.col("first"))
     whole = copies.select("doc_id", start.alias("start"), (start + more + p.window).alias("end"))
     kinds = firsts.select("seed", "first.*")
