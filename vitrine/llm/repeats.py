@@ -160,6 +160,8 @@ def _joined(rows: Callable) -> Callable:
     return joined
 
 
+#: A span is one number: its start, and its length in the lowest bits.
+_SPAN_BITS = 8
 #: Windows that a task compares among themselves before it hands them on.
 _HELD_WINDOWS = 2_000_000
 #: Stands in place of the second hash where a window is known to be a repeat.
@@ -190,7 +192,7 @@ def _window_rows(texts: DataFrame, p: Passages) -> DataFrame:
                 start = np.repeat((at >> _RUN_BITS) - np.cumsum(n) + n, n) + np.arange(n.sum())
                 units = p.units(text.as_py())
                 window = Hashes(units).of(start, start + p.window).view(np.int64)
-                check = (Hashes(units, _CHECK_BASE).of(start, start + p.window) >> np.uint64(32)).view(np.int64)
+                check = (Hashes(units, _CHECK_BASE).of(start, start + p.window) >> np.uint64(40)).view(np.int64)
                 held.append((np.full(len(start), doc_id, np.int64), window, check, start))
                 n_held += len(start)
                 if n_held > _HELD_WINDOWS:
@@ -203,7 +205,7 @@ def _window_rows(texts: DataFrame, p: Passages) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, texts: DataFrame, p: Passages) -> DataFrame:
-    """doc_id, start, end of repeated windows and runs of them; these may overlap."""
+    """doc_id and span of repeated windows and runs of them; these may overlap."""
     start, more = F.shiftright("at", _RUN_BITS), F.col("at").bitwiseAND(F.lit((1 << _RUN_BITS) - 1))
     recurring = lambda rows: rows.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
     seeds = recurring(_seed_rows(docs, p))
@@ -211,7 +213,8 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, p: Passages) -> DataFrame:
     place = F.struct("doc_id", "at")
     firsts = staged(found.groupBy("seed", "whole").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "repeat-firsts")
     copies = found.join(firsts.where("n > 1"), ["seed", "whole"]).where(place != F.col("first"))
-    whole = copies.select("doc_id", start.alias("start"), (start + more + p.window).alias("end"))
+    spanning = lambda at, length: F.shiftleft(at, _SPAN_BITS).bitwiseOR(length).alias("span")
+    whole = copies.select("doc_id", spanning(start, more + p.window))
     kinds = firsts.select("seed", "first.*")
     open_runs = kinds.join(recurring(kinds), "seed", "left_semi")
     by_doc = open_runs.groupBy("doc_id").agg(F.collect_list("at").alias("runs"))
@@ -219,7 +222,7 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, p: Passages) -> DataFrame:
     # Equal places are rows that repeat a doc_id: they share a rank and don't remove each other.
     earlier = F.rank().over(Window.partitionBy("window", "check").orderBy("doc_id", "start"))
     single = windows.withColumn("rank", earlier).where((F.col("rank") > 1) | (F.col("check") == _AGAIN)).select(
-        "doc_id", "start", (F.col("start") + p.window).alias("end"))
+        "doc_id", spanning(F.col("start"), F.lit(p.window).cast("long")))
     return whole.unionByName(single)
 
 
@@ -232,7 +235,7 @@ def remove_repeats(docs: DataFrame, p: Passages) -> DataFrame:
     every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # Both joins by doc_id read this one selection, so that texts are moved once.
     texts = every.where("doc_id IS NOT NULL")
-    spans = repeated_spans(docs, texts, p).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(docs, texts, p).groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,9 +245,10 @@ def remove_repeats(docs: DataFrame, p: Passages) -> DataFrame:
                 n = len(text.encode().split()) if p.units is word_units else len(text.encode())
                 edges = np.zeros(n + 1, np.int64)
                 if spans.is_valid:
-                    own = spans.values.flatten()
-                    np.add.at(edges, own[0].to_numpy(), 1)
-                    np.add.at(edges, own[1].to_numpy(), -1)
+                    own = spans.values.to_numpy()
+                    start = own >> _SPAN_BITS
+                    np.add.at(edges, start, 1)
+                    np.add.at(edges, start + (own & ((1 << _SPAN_BITS) - 1)), -1)
                 gone = np.cumsum(edges)[:n] > 0
                 runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 out.append((n, int(gone.sum()), runs, p.keep(text, gone)))
