@@ -58,3 +58,12 @@ def test_created_table_is_empty_readable_and_fillable(spark):
     assert _rows(read_slices(spark, path)) == []
     replace_slices(spark.createDataFrame([(D1, 1, "a", 1.0)], SCHEMA), path, ["correspondent_date", "seller_id"])
     assert _rows(read_slices(spark, path)) == [(D1, 1, "a", 1.0)]
+
+
+def test_naming_the_touched_days_keeps_all_other_slices(spark, tmp_path):
+    path, schema = str(tmp_path / "named_days"), "day date, seller_id long, v int"
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    replace_slices(spark.createDataFrame([(first, 1, 1), (first, 2, 2), (second, 1, 3)], schema), path, ["day", "seller_id"])
+    replace_slices(spark.createDataFrame([(first, 1, 9)], schema), path, ["day", "seller_id"], days=[first])
+    kept = read_slices(spark, path).select("day", "seller_id", "v").collect()
+    assert sorted(map(tuple, kept)) == [(first, 1, 9), (first, 2, 2), (second, 1, 3)]

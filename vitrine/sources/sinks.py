@@ -39,10 +39,12 @@ def with_slice_markers(rows: DataFrame, slices: DataFrame, slice_cols: list[str]
     return data.unionByName(markers.select(data.columns))
 
 
-def replace_slices(rows: DataFrame, path: str, slice_cols: list[str], slices: DataFrame | None = None) -> None:
+def replace_slices(rows: DataFrame, path: str, slice_cols: list[str], slices: DataFrame | None = None,
+                   days: list | None = None) -> None:
     """Replace the slices of ``rows`` (and the listed, possibly empty, ``slices``) in the table at ``path``.
 
     The first slice column is the folder partition; any further slice columns are keys inside it.
+    A caller that knows all touched days names them in ``days``: then no other day's files are read.
     """
     spark = rows.sparkSession
     day, keys = slice_cols[:1], list(slice_cols[1:])
@@ -50,7 +52,11 @@ def replace_slices(rows: DataFrame, path: str, slice_cols: list[str], slices: Da
     frame = with_slice_markers(rows, listed, slice_cols)
     if keys and table_exists(spark, path):
         touched = listed.select(*slice_cols).distinct()
-        current = spark.read.schema(frame.schema).parquet(path).join(touched.select(*day).distinct(), day, "left_semi")
+        current = spark.read.schema(frame.schema).parquet(path)
+        if days is None:
+            current = current.join(touched.select(*day).distinct(), day, "left_semi")
+        else:
+            current = current.where(F.col(day[0]).isin(days))
         # Null-safe: a slice with a null key (seller unknown) is replaced like any other.
         same = [current[c].eqNullSafe(touched[c]) for c in slice_cols]
         kept = current.join(touched, same, "left_anti")
