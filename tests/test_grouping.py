@@ -70,6 +70,13 @@ def test_groups_synthetic(synthetic):
     assert got == brute_groups(SYNTHETIC, brute_pairs(SYNTHETIC))
 
 
+def test_long_chains_take_many_rounds(spark):
+    names = [(f"n{i:02}", float(i + 1)) for i in range(24)]
+    chain = {(a, b) for (a, _), (b, _) in itertools.pairwise(names)}
+    groups = G.product_groups(_rollup(spark, names), spark.createDataFrame(sorted(chain), "name_a string, name_b string"))
+    assert {r.processed_name: (r.group_id, r.leader_name) for r in groups.collect()} == brute_groups(names, chain)
+
+
 def test_pairs_and_groups_on_tables(spark, tables_dir):
     rollup = jobs.name_rollup(spark, tables_dir)
     nodes = [(r.processed_name, r.price) for r in rollup.collect()]
