@@ -3,6 +3,7 @@
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.functions.similarity import token_set_score
 from vitrine.operators import grouping as G
@@ -64,6 +65,18 @@ def test_pairs_synthetic(synthetic):
     assert ("abcdefgh", "abcdefgx") in got
 
 
+def test_few_names_are_scored_by_many_tasks(spark):
+    names = [(f"panela {i}{end}", 10 * 1.3 ** i) for i in range(30) for end in ("", " inox")]
+    pairs = G.similar_name_pairs(_rollup(spark, names)).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.name_a, r.name_b) for r in pairs} == brute_pairs(names)
+    assert len({r.task for r in pairs}) >= 4
+
+
+def test_pairs_across_blocks_of_names(spark, monkeypatch):
+    monkeypatch.setattr(G, "BLOCK_NAMES", 2)
+    assert {(r.name_a, r.name_b) for r in G.similar_name_pairs(_rollup(spark, SYNTHETIC)).collect()} == brute_pairs(SYNTHETIC)
+
+
 def test_groups_synthetic(synthetic):
     pairs = G.similar_name_pairs(synthetic)
     got = {r.processed_name: (r.group_id, r.leader_name) for r in G.product_groups(synthetic, pairs).collect()}
