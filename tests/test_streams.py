@@ -94,6 +94,13 @@ def test_seller_summary_stream_with_restart(spark, sf_dir):
     assert_same_rows(spark_rows(got)[1], spark_rows(want)[1], "streamed summary")
 
 
+def test_summary_stream_writes_few_files_a_day(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="vitrine-stream-")
+    SellerSummaryStream(spark, out).run(os.path.join(sf_dir, "order_history.parquet"), read_table(spark, sf_dir, "order_history").schema)
+    stored = spark.read.parquet(os.path.join(out, "latest"))
+    assert len(stored.inputFiles()) <= 2 * stored.select("sp_day").distinct().count()
+
+
 @pytest.mark.parametrize("name", ["streaming_landed_load", "streaming_visits_load"])
 def test_registered_streams_cover_the_table(spark, sf_dir, name):
     batch = {"streaming_landed_load": jobs.load_channel_prices, "streaming_visits_load": jobs.load_daily_visits}[name]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.timecols import sao_paulo_day
 from vitrine.operators.orders import ORDER_COLUMNS, summarize_seller_days
 from vitrine.session import checkpoint_dir
-from vitrine.sources.sinks import read_slices, replace_slices, table_exists
+from vitrine.sources.sinks import read_slices, replace_slices, staged, table_exists
 from vitrine.sources.tables import file_stream
 
 _REST = [c for c in ORDER_COLUMNS if c != "order_id"]
@@ -59,10 +59,9 @@ class SellerSummaryStream:
         self.checkpoint = os.path.join(out_dir, "checkpoint")
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
+        changed = staged(changed, "changed-orders", self.spark)
         days = changed.select(F.explode("days_seen").alias("sp_day")).distinct().persist()
         if days.limit(1).count() == 0:
-            changed.unpersist()
             days.unpersist()
             return
         fresh = changed.drop("days_seen")
@@ -70,14 +69,12 @@ class SellerSummaryStream:
         if table_exists(self.spark, self.latest):
             current = read_slices(self.spark, self.latest).join(days, "sp_day", "left_semi")
             kept = current.join(fresh.select("order_id"), "order_id", "left_anti")
-            rebuilt = kept.unionByName(rebuilt)
-        # The day partitions are rebuilt from their own old rows: materialise before overwriting them.
-        rebuilt = rebuilt.checkpoint(eager=True)
+            # The day partitions are rebuilt from their own old rows: materialise before overwriting them.
+            rebuilt = staged(kept.unionByName(rebuilt), "rebuilt-days")
         replace_slices(rebuilt, self.latest, ["sp_day"], days)
         day_rows = read_slices(self.spark, self.latest).join(days, "sp_day", "left_semi")
         summary = summarize_seller_days(day_rows.drop("sp_day")).withColumnRenamed("day", "sp_day")
         replace_slices(summary, self.summary, ["sp_day"], days)
-        changed.unpersist()
         days.unpersist()
 
     def run(self, source: str, schema, max_files_per_trigger: int | None = None) -> None:
