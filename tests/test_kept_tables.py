@@ -88,6 +88,14 @@ def test_landed_files_replace_their_day_only(spark, root):
     assert [e for x in whole for _, e in sorted(x)] == [f'"new{i}"' for i in range(1100)]
 
 
+def test_landed_files_are_written_by_many_tasks(spark, root):
+    columns = "store_name string, dataset string, landing_day date, batch int, position int, element string"
+    write_landed_batches(spark.createDataFrame([(f"s{i}", "visits", D1, 0, 0, "1") for i in range(60)], columns), root)
+    # A file's name begins with the number of the task that wrote it.
+    tasks = {os.path.basename(f).split("-")[1] for f in spark.read.text(root).inputFiles()}
+    assert len(tasks) >= 4
+
+
 def test_numbered_batches_are_written(spark, sf_dir, root):
     batches = jobs.land_batches(spark, sf_dir, root)
     assert read_landed_files(spark, os.path.join(root, "landed")).count() == batches.count()
