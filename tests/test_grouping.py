@@ -90,6 +90,17 @@ def test_long_chains_take_many_rounds(spark):
     assert {r.processed_name: (r.group_id, r.leader_name) for r in groups.collect()} == brute_groups(names, chain)
 
 
+def test_rounds_do_not_grow_with_chains(spark, monkeypatch):
+    names = [(f"n{i:03}", float(i + 1)) for i in range(120)]
+    links = {(f"n{i:03}", f"n{j:03}") for i in range(120) for j in (i + 1, i + 2, i + 5) if j < 120}
+    written, staged = [], G.staged
+    monkeypatch.setattr(G, "staged", lambda df, name: written.append(name) or staged(df, name))
+    monkeypatch.setattr(G, "GROUP_BLOCKS", 4)
+    groups = G.product_groups(_rollup(spark, names), spark.createDataFrame(sorted(links), "name_a string, name_b string"))
+    assert {r.processed_name: (r.group_id, r.leader_name) for r in groups.collect()} == brute_groups(names, links)
+    assert written.count("group-state") <= 5
+
+
 def test_pairs_and_groups_on_tables(spark, tables_dir):
     rollup = jobs.name_rollup(spark, tables_dir)
     nodes = [(r.processed_name, r.price) for r in rollup.collect()]
