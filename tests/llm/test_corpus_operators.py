@@ -128,6 +128,11 @@ def test_tokens_equal_the_library(spark):
         assert (r.ids, r.decoded) == (ids, library.decode(ids, skip_special_tokens=False))
 
 
+def test_one_worker_encodes_and_decodes(spark):
+    plan = tokens.encode_documents(frame(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_personal_spans():
     # Made up for the test: no real person, card or account.
     text = "mail a.b@x.example.org, ip 10.0.0.255 or 1.2.3.999, card 4111 1111 1111 1111, tel +49 (30) 1234567"

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words, and chunks of unusual text, that a worker remembers: those used last.
-MAX_KNOWN = 400_000
+#: Words, and a quarter as many chunks of unusual text, that a worker remembers: those used last. Each word
+#: takes about 600 bytes, and most that are not among the commonest never come again.
+MAX_KNOWN = 200_000
 #: Texts that are encoded at once.
 BLOCK = 1_000
 #: White space, printable ASCII and the letters of Latin-1: text whose normal form is its lower case.
@@ -193,7 +194,11 @@ def tokenizer_spec(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 class BpeCodec:
-    """Column functions ``encode`` and ``decode`` for a tokenizer file with end-of-word marks."""
+    """Column functions for a tokenizer file with end-of-word marks: ``encode``, ``decode`` and ``encode_decode``.
+
+    The last gives a struct of a text's ids and what they decode to. One Python worker does both, where two
+    functions in a row would keep a worker each, with a tokenizer of its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         spec = tokenizer_spec(spark, path)
@@ -206,7 +211,13 @@ class BpeCodec:
         def decode(ids: pa.Array) -> pa.Array:
             return encoder(spec.value).decode(ids)
 
-        self.encode, self.decode = encode, decode
+        @F.arrow_udf("ids array<int>, decoded string")
+        def encode_decode(texts: pa.Array) -> pa.Array:
+            codec = encoder(spec.value)
+            ids = codec.encode(texts)
+            return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+        self.encode, self.decode, self.encode_decode = encode, decode, encode_decode
 
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -216,4 +227,4 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     by spaces, end-of-word marks included.
     """
     codec = BpeCodec(docs.sparkSession, path)
-    return docs.select("doc_id", codec.encode("text").alias("ids")).withColumn("decoded", codec.decode("ids"))
+    return docs.select("doc_id", codec.encode_decode("text").alias("coded")).select("doc_id", "coded.ids", "coded.decoded")
