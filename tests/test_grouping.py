@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.similarity import token_set_score
 from vitrine.operators import grouping as G
+from vitrine.operators.listings import name_rollup
 from vitrine.plans import jobs
 
 
@@ -101,6 +102,17 @@ def test_rounds_do_not_grow_with_chains(spark, monkeypatch):
     assert written.count("group-state") <= 5
 
 
+def test_price_does_not_depend_on_the_order_of_rows(spark):
+    listings = [("a", "Lamp", 1, "u", 0.1, 5, 1), ("b", "lamp", 2, "u", 0.2, 5, 1), ("c", "LAMP", 3, "u", 0.3, 5, 1),
+                ("d", "lamp", 4, "u", None, 5, 1), ("e", "lamp", 5, "u", 9.0, 5, None)]
+    columns = "item_id string, item_name string, seller_id long, url string, price double, stock long, sold_quantity long"
+    prices = {name_rollup(spark.createDataFrame(rows, columns).coalesce(1)).first().price
+              for rows in itertools.permutations(listings[:3])}
+    assert prices == {(0.1 + 0.2 + 0.3) / 3}
+    assert name_rollup(spark.createDataFrame(listings, columns)).first().price == (0.1 + 0.2 + 0.3) / 3
+    assert name_rollup(spark.createDataFrame(listings[3:], columns)).first().price is None
+
+
 def test_pairs_and_groups_on_tables(spark, tables_dir):
     rollup = jobs.name_rollup(spark, tables_dir)
     nodes = [(r.processed_name, r.price) for r in rollup.collect()]

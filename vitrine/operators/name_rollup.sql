@@ -18,7 +18,8 @@ SELECT processed_name,
        SUM(stock) AS total_stock,
        SUM(sold_quantity) AS total_sold_quantity,
        CASE WHEN SUM(sold_quantity) FILTER (WHERE price IS NOT NULL AND sold_quantity IS NOT NULL) > 0
-            THEN SUM(price * sold_quantity) FILTER (WHERE price IS NOT NULL AND sold_quantity IS NOT NULL)
+            THEN SUM(price * sold_quantity ORDER BY item_id, url, price, sold_quantity)
+                     FILTER (WHERE price IS NOT NULL AND sold_quantity IS NOT NULL)
                  / SUM(sold_quantity) FILTER (WHERE price IS NOT NULL AND sold_quantity IS NOT NULL)
        END AS price
 FROM named
