@@ -105,6 +105,24 @@ def test_only_near_copies_of_a_corpus_are_no_neighbours(spark):
     assert got == expected
 
 
+def test_only_texts_that_share_a_region_are_compared(spark, monkeypatch):
+    prose = lambda name: " ".join(f"{name}{k}" for k in range(120))
+    rows = [(i, prose(f"own{i}w"), "a", None, i) for i in range(20)] + [(20, prose("w") + " end", "a", None, 20), (21, prose("w"), "a", None, 21)]
+    seen, staged = {}, near_dedup.staged
+    monkeypatch.setattr(near_dedup, "staged", lambda df, name: seen.setdefault(name, staged(df, name)))
+    dropped = [r.doc_id for r in near_dedup.near_duplicates(frame(spark, rows)).collect() if not r.kept]
+    assert dropped == [21]
+    assert {r.doc_id for r in seen["texts"].collect()} == {20, 21}
+
+
+def test_near_copies_of_texts_with_one_id(spark):
+    prose = lambda name: " ".join(f"{name}{k}" for k in range(120))
+    texts = [(5, prose("a")), (5, prose("b")), (7, prose("a") + " end"), (8, prose("b") + " end"), (9, prose("c")), (9, None)]
+    got = near_dedup.near_duplicates(frame(spark, [(i, text, "a", None, k) for k, (i, text) in enumerate(texts)])).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got) == [
+        (5, 116, 5, True), (5, 116, 5, True), (7, 117, 5, False), (8, 117, 5, False), (9, 0, 9, True), (9, 116, 9, True)]
+
+
 @pytest.mark.parametrize("kind, size, units, join", [
     (repeats.WORDS, 20, lambda t: t.encode().split(), b" ".join), (repeats.BYTES, 100, lambda t: t.encode(), bytes)])
 def test_repeated_passages(spark, kind, size, units, join):

near_duplicates: move signatures and texts only where a region is shared

Symptom: the search for near duplicates shuffled over eight times what it read; every text crossed the network four times.
Evidence: on 0.51 GB of documents, 990 MB were signature parts of 7.6 million region rows, 93 % of them alone in their region, and 4 x 563 MB were texts, most of which no candidate pair needed.
Fix: ids and region hashes alone find the documents that share a region; signatures are then joined to those documents only, and their texts are selected once for all later comparisons.
Effect: at 0.6 GB of input CPU 1067 -> 1177 s, shuffle 5.72 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.90 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6498 -> 6107 s, shuffle 58.97 -> 30.12 GB, spill 0.31 -> 0.00 GB, read 41.16 -> 29.08 GB, longest task 63 -> 72 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 0.6 GB of input CPU 927 -> 942 s, shuffle 3.09 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.54 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -195,15 +195,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("a", "b", "n_shingles").agg(
         F.min("doc_id").alias("first"), F.first("signature").alias("signature"), F.first("brief").alias("brief"))
     firsts = staged(sets, "distinct-sets")
-    texts = firsts.select(F.col("first").alias("doc_id"), "n_shingles").join(docs.select("doc_id", "text").where("text IS NOT NULL"), "doc_id")
 
     value = 4
     orders = F.explode(F.transform(F.sequence(F.lit(0), F.lit(N_ORDERS - 1)), lambda k: F.struct(
         F.xxhash64(k, F.substring("signature", k * DEPTH * value + 1, F.lit(DEPTH * value))).alias("region"),
         F.substring(F.concat("signature", "signature"), k * DEPTH * value + 1, F.lit(LABEL * value)).alias("label"))))
-    rows = firsts.select(F.col("first").alias("doc_id"), "brief", orders.alias("o")).select("doc_id", "brief", "o.region", "o.label")
+    signatures = firsts.withColumnRenamed("first", "doc_id")
+    # Most texts are alone in all their regions. Ids alone tell which are not; only those are looked at further.
+    rows = signatures.select("doc_id", orders.alias("o")).select("doc_id", "o.region")
     common = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("region")
-    shared = staged(rows.join(common, "region", "left_semi"), "regions")
+    found = staged(rows.join(common, "region", "left_semi").groupBy("doc_id").agg(F.collect_set("region").alias("common")), "in-common")
+    placed = signatures.join(found, "doc_id").select("doc_id", "brief", "common", orders.alias("o")).where("array_contains(common, o.region)")
+    shared = staged(placed.select("doc_id", "brief", "o.region", "o.label"), "regions")
+    sizes = signatures.select("doc_id", "n_shingles").join(found.select("doc_id"), "doc_id")
+    texts = staged(sizes.join(docs.select("doc_id", "text").where("text IS NOT NULL"), "doc_id"), "texts")
 
     links = _links(shared, texts)
     groups = components(links).select(F.col("node").alias("first"), "component")
